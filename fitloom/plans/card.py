@@ -326,3 +326,14 @@ def card_forest_classification(spark: SparkSession, tables_dir: str) -> DataFram
     return scored.select(
         "txn_id", "label", "fraud_probability", prediction_above(F.col("fraud_probability")).alias("prediction")
     )
+
+
+# --- text exports -----------------------------------------------------------------------
+
+
+def float_training_columns(df: DataFrame, strict: bool = True) -> DataFrame:
+    """From a card table or its text export: txn_id, v1..v28, amount and the
+    label `class` cast to 32-bit float in one projection, `class` renamed to
+    `label`. Strict casting fails on a malformed value; lenient gives null."""
+    cast = cast_columns(df.select("txn_id", *CARD_FEATURES, "class"), CARD_FEATURES + ["class"], "float", strict)
+    return cast.withColumnRenamed("class", "label")
