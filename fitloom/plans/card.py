@@ -93,7 +93,7 @@ def card_float_cast(spark: SparkSession, tables_dir: str, strict: bool = True) -
 
 
 _VEC_SQL = ", ".join(f"CAST(CAST({c} AS FLOAT) AS DOUBLE)" for c in CARD_FEATURES)
-_VALID_SQL = " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in CARD_FEATURES)
+_VALID_SQL = " AND ".join(f"{c} IS NOT NULL AND (isfinite({c}) OR isinf({c}))" for c in CARD_FEATURES)
 FEATURE_VECTORS_SQL = f"""
 SELECT DISTINCT txn_id, [{_VEC_SQL}] AS features, CAST(class AS DOUBLE) AS label
 FROM card_transactions WHERE {_VALID_SQL}
@@ -148,7 +148,7 @@ def card_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _NULLS_SQL = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in CARD_FEATURES)
-_NANS_SQL = ", ".join(f"CASE WHEN isnan({c}) THEN '{c}' END" for c in CARD_FEATURES)
+_NANS_SQL = ", ".join(f"CASE WHEN NOT isfinite({c}) AND NOT isinf({c}) THEN '{c}' END" for c in CARD_FEATURES)
 INVALID_ROWS_SQL = f"""
 SELECT * FROM (
   SELECT DISTINCT txn_id,

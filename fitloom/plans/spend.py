@@ -65,10 +65,10 @@ SHOP_VECTORS_SQL = """
 SELECT DISTINCT customer_id, [avg_session_length, time_on_app, time_on_website, length_of_membership] AS features,
   yearly_amount_spent AS label
 FROM (SELECT DISTINCT * FROM shop_customers)
-WHERE avg_session_length IS NOT NULL AND NOT isnan(avg_session_length)
-  AND time_on_app IS NOT NULL AND NOT isnan(time_on_app)
-  AND time_on_website IS NOT NULL AND NOT isnan(time_on_website)
-  AND length_of_membership IS NOT NULL AND NOT isnan(length_of_membership)
+WHERE avg_session_length IS NOT NULL AND (isfinite(avg_session_length) OR isinf(avg_session_length))
+  AND time_on_app IS NOT NULL AND (isfinite(time_on_app) OR isinf(time_on_app))
+  AND time_on_website IS NOT NULL AND (isfinite(time_on_website) OR isinf(time_on_website))
+  AND length_of_membership IS NOT NULL AND (isfinite(length_of_membership) OR isinf(length_of_membership))
 """
 
 

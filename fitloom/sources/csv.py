@@ -17,6 +17,8 @@ _CSV_OPTIONS = {
     "escape": '"',
     "nanValue": "NaN",
     "mode": "FAILFAST",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -54,6 +56,8 @@ def write_csv(df: DataFrame, target: str, mode: str = "errorifexists") -> str:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
         .csv(target)
     )

@@ -30,6 +30,8 @@ def landing_contacts(spark: SparkSession, landing_dir: str, schema: T.StructType
         .option("header", "true")
         .option("multiLine", "true")
         .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT)
         .csv(landing_dir)
