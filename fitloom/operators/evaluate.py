@@ -64,9 +64,12 @@ def roc_auc_table(
     bounds = counts.approxQuantile("_score", probs, 1.0 / (4 * n)) if probs else []
     inner = sorted({b for b in bounds if b is not None and math.isfinite(b)})
     splits = [-math.inf] + inner + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_score", outputCol="_range", handleInvalid="keep").transform(
-        counts
-    )
+    if len(splits) > 2:
+        bucketed = Bucketizer(splits=splits, inputCol="_score", outputCol="_range", handleInvalid="keep").transform(
+            counts
+        )
+    else:
+        bucketed = counts.withColumn("_range", F.lit(0.0))
 
     below_range = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

@@ -31,7 +31,7 @@ def cast_columns(df: DataFrame, cols: list[str], to: str = "float", strict: bool
     cast); lenient casting turns such a value into null. Null stays null and
     NaN stays NaN.
     """
-    conv = (lambda c: F.col(c).cast(to)) if strict else (lambda c: F.try_cast(F.col(c), to))
+    conv = (lambda c: F.col(c).cast(to)) if strict else (lambda c: F.col(c).try_cast(to))
     return df.withColumns({c: conv(c) for c in cols})
 
 
