@@ -158,7 +158,7 @@ def cross_validate(
     folds: int,
     label: str,
     param_order: list,
-    parallelism: int = 4,
+    parallelism: int = 8,
 ) -> TuningResult:
     """k-fold cross-validation on a precomputed fold column, scored by exact
     ROC AUC (ties one half). The best candidate (highest mean AUC, lowest

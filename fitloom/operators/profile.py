@@ -43,19 +43,29 @@ def distinct_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     )
 
 
+def _sketchable(df: DataFrame, c: str) -> F.Column:
+    kind = dict(df.dtypes)[c]
+    return F.col(c) if kind in ("int", "bigint", "string", "binary") else F.col(c).cast("string")
+
+
 def estimated_distinct_counts(
-    df: DataFrame, threshold: int = 1000, rsd: float = 0.01, exact_up_to: int = 100
+    df: DataFrame, threshold: int = 1000, lg_k: int = 14, exact_up_to: int = 100
 ) -> DataFrame:
     """column_name, approx_distinct, high_cardinality (approx_distinct > threshold).
 
-    One HyperLogLog++ pass over all columns (relative standard deviation
-    `rsd`). Columns estimated at no more than twice `exact_up_to` values are
+    One pass builds a HyperLogLog sketch per column (2^lg_k buckets, relative
+    standard error about 1.04 / 2^(lg_k/2), under 1% at the default); sketches
+    merge across partitions, so the cost is a scan plus a few kilobytes per
+    column. Columns estimated at no more than twice `exact_up_to` values are
     then counted exactly, which is cheap because their (column, value) pairs
     collapse map-side to a handful per partition.
     """
     cols = df.columns
-    estimates = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_a{i}") for i, c in enumerate(cols)]).first()
-    approx = {c: int(estimates[f"_a{i}"]) for i, c in enumerate(cols)}
+    sketches = [
+        F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"_a{i}") for i, c in enumerate(cols)
+    ]
+    estimates = df.agg(*sketches).first()
+    approx = {c: int(estimates[f"_a{i}"] or 0) for i, c in enumerate(cols)}
     small = [c for c in cols if approx[c] <= 2 * exact_up_to]
     spark = df.sparkSession
     rows = [(c, approx[c]) for c in cols]
