@@ -20,12 +20,15 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
+from pyspark.util import inheritable_thread_target
 
 from fitloom.sources.workspace import shared_dir
 
@@ -148,6 +151,7 @@ class TuningResult:
     candidates: DataFrame
     best_index: int
     best_model: object
+    mean_auc: list[float]
 
 
 def cross_validate(
@@ -161,27 +165,41 @@ def cross_validate(
     parallelism: int = 8,
 ) -> TuningResult:
     """k-fold cross-validation on a precomputed fold column, scored by exact
-    ROC AUC (ties one half). The best candidate (highest mean AUC, lowest
+    ROC AUC (ties one half); the best candidate (highest mean AUC, lowest
     number on ties) is refitted on all rows.
 
+    Each fold's training and validation rows are cached once and shared by
+    all candidates, whose fits run concurrently as independent Spark jobs.
+    Fold membership is a plain column filter, so no row leaves the JVM.
     `param_order` lists the Param objects whose values label each candidate.
     """
     spark = data.sparkSession
     evaluator = BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC", numBins=0)
-    cv = CrossValidator(
-        estimator=estimator,
-        estimatorParamMaps=grid,
-        evaluator=evaluator,
-        foldCol=fold_col,
-        numFolds=folds,
-        parallelism=parallelism,
-        seed=1,
+    totals = [0.0] * len(grid)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    pool = ThreadPool(processes=max(1, min(parallelism, len(grid))))
+    try:
+        for k in range(folds):
+            train = data.where(F.col(fold_col) != F.lit(k)).persist(StorageLevel.MEMORY_AND_DISK)
+            valid = data.where(F.col(fold_col) == F.lit(k)).persist(StorageLevel.MEMORY_AND_DISK)
+
+            def score(i: int, train=train, valid=valid) -> tuple[int, float]:
+                model = estimator.fit(train, grid[i])
+                return i, float(evaluator.evaluate(model.transform(valid, grid[i])))
+
+            for i, auc in pool.imap_unordered(inheritable_thread_target(score), range(len(grid))):
+                totals[i] += auc
+            train.unpersist()
+            valid.unpersist()
+        metrics = [t / folds for t in totals]
+        best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
+        best_model = estimator.fit(data, grid[best])
+    finally:
+        pool.close()
+        data.unpersist()
+    rows = [(i, *[pm[p] for p in param_order], m, i == best) for i, (pm, m) in enumerate(zip(grid, metrics))]
+    cols = (
+        "candidate int, reg_param double, fit_intercept boolean, elastic_net_param double, "
+        "mean_auc double, is_best boolean"
     )
-    model = cv.fit(data)
-    metrics = [float(m) for m in model.avgMetrics]
-    best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-    rows = []
-    for i, (pm, m) in enumerate(zip(grid, metrics)):
-        rows.append((i, *[pm[p] for p in param_order], m, i == best))
-    cols = "candidate int, reg_param double, fit_intercept boolean, elastic_net_param double, mean_auc double, is_best boolean"
-    return TuningResult(spark.createDataFrame(rows, cols), best, model.bestModel)
+    return TuningResult(spark.createDataFrame(rows, cols), best, best_model, metrics)
