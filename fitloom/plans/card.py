@@ -122,22 +122,35 @@ FROM c
 
 
 def card_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fraud share overall and at the merchant with the most transactions."""
-    rows = transactions(spark, tables_dir).select("merchant_id", "class")
+    """Fraud share overall and at the merchant with the most transactions.
+
+    One aggregation counts transactions per (merchant, class); every other
+    step works on that small table, whose shuffle Spark reuses across the
+    branches of the plan instead of rescanning the transactions.
+    """
+    per_merchant = (
+        transactions(spark, tables_dir)
+        .groupBy("merchant_id", "class")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
     top = (
-        rows.where(F.col("merchant_id").isNotNull())
+        per_merchant.where(F.col("merchant_id").isNotNull())
         .groupBy("merchant_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum("n").alias("_n"))
         .orderBy(F.col("_n").desc(), F.col("merchant_id").asc())
         .limit(1)
         .select("merchant_id")
     )
     # `top` is one row by construction, so broadcasting it is safe.
-    at_top = rows.join(F.broadcast(top), "merchant_id")
-    scoped = rows.select(F.lit("all").alias("scope"), "class").unionByName(
-        at_top.select(F.lit("top_merchant").alias("scope"), "class")
+    at_top = per_merchant.join(F.broadcast(top), "merchant_id")
+    counts = (
+        per_merchant.groupBy("class")
+        .agg(F.sum("n").alias("n"))
+        .select(F.lit("all").alias("scope"), "class", "n")
+        .unionByName(
+            at_top.groupBy("class").agg(F.sum("n").alias("n")).select(F.lit("top_merchant").alias("scope"), "class", "n")
+        )
     )
-    counts = scoped.groupBy("scope", "class").agg(F.count(F.lit(1)).alias("n"))
     labelled = F.sum(F.when(F.col("class").isNotNull(), F.col("n")).otherwise(0)).over(Window.partitionBy("scope"))
     return counts.select(
         "scope",
