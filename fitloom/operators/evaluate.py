@@ -40,12 +40,21 @@ def _range_count(spark: SparkSession, ranges: int | None) -> int:
 
 
 def roc_auc_table(
-    scored: DataFrame, score: str, label: str, by: list[str] = (), ranges: int | None = None
+    scored: DataFrame,
+    score: str,
+    label: str,
+    by: list[str] = (),
+    ranges: int | None = None,
+    threshold: float = 0.5,
 ) -> DataFrame:
     """Exact ROC AUC of `score` against a 0/1 `label`, per group of `by`.
 
-    Returns ``by..., n_rows, n_positive, auc``; auc is null when a group lacks
-    either class. Rows with a null score or a label other than 0/1 are ignored.
+    Returns ``by..., n_rows, n_positive, auc, accuracy, baseline_accuracy,
+    mean_score``; auc is null when a group lacks either class. accuracy
+    predicts class 1 when the score exceeds `threshold` (exactly the threshold
+    gives 0); baseline_accuracy is the share of class 0. All come from the
+    same per-score counts, so no second pass over the scored rows is needed.
+    Rows with a null score or a label other than 0/1 are ignored.
     """
     spark = scored.sparkSession
     by = list(by)
@@ -84,19 +93,26 @@ def roc_auc_table(
     swept = bucketed.join(offsets, on=[*by, "_range"]).withColumn(
         "_below", F.col("_offset") + F.coalesce(F.sum("_neg").over(below_score), F.lit(0))
     )
+    above = F.col("_score") > F.lit(threshold)
     agg = swept.groupBy(*by).agg(
         F.sum(F.col("_pos") + F.col("_neg")).alias("n_rows"),
         F.sum("_pos").alias("n_positive"),
         F.sum("_neg").alias("_n_negative"),
         F.sum(F.col("_pos").cast("double") * (F.col("_below") + F.col("_neg") * 0.5)).alias("_u"),
+        F.sum(F.when(above, F.col("_pos")).otherwise(F.col("_neg"))).alias("_hits"),
+        F.sum(F.col("_score") * (F.col("_pos") + F.col("_neg"))).alias("_score_sum"),
     )
     p = F.coalesce(F.col("n_positive"), F.lit(0))
     q = F.coalesce(F.col("_n_negative"), F.lit(0))
+    n = F.coalesce(F.col("n_rows"), F.lit(0))
     return agg.select(
         *by,
-        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        n.cast("long").alias("n_rows"),
         p.cast("long").alias("n_positive"),
         F.when((p > 0) & (q > 0), F.col("_u") / (p.cast("double") * q.cast("double"))).alias("auc"),
+        F.when(n > 0, F.col("_hits") / n).alias("accuracy"),
+        F.when(n > 0, q / n).alias("baseline_accuracy"),
+        F.when(n > 0, F.col("_score_sum") / n).alias("mean_score"),
     )
 
 

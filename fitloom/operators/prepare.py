@@ -7,6 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.storagelevel import StorageLevel
+
+from fitloom.sources.workspace import shared_dir
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -19,6 +22,23 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once and cut its lineage with a reliable checkpoint in the
+    shared folder.
+
+    Model fitting reads its input many times (vocabularies, summaries,
+    optimiser passes, scoring); reading the checkpoint instead of repeating
+    the scan and the repeat-removal shuffle saves those passes, and a lost
+    executor costs a re-read of checkpoint files rather than a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
+
+
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     """One row per key, for tables whose rows sharing a key are identical copies."""
     return df.dropDuplicates(keys)

@@ -26,7 +26,7 @@ from fitloom.operators.models import (
     prediction_above,
     ridge_logistic,
 )
-from fitloom.operators.prepare import cast_columns, one_per_key
+from fitloom.operators.prepare import cast_columns, materialize, one_per_key
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import CARD_FEATURES, CARD_TRANSACTIONS_SCHEMA, read_table, table_path
@@ -55,8 +55,8 @@ def with_vectors(rows: DataFrame, float32: bool = False) -> DataFrame:
 
 
 def model_rows(df: DataFrame, float32: bool = False) -> DataFrame:
-    """Labelled transactions with valid inputs, vectorised."""
-    return with_vectors(df.where(valid_inputs() & F.col("class").isNotNull()), float32)
+    """Labelled transactions with valid inputs, vectorised, computed once."""
+    return materialize(with_vectors(df.where(valid_inputs() & F.col("class").isNotNull()), float32))
 
 
 # --- keys, repeats, casts and vectors -------------------------------------------
@@ -207,7 +207,7 @@ def card_training_auc_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact training ROC AUC of the ridge model (ties one half)."""
     rows = model_rows(transactions(spark, tables_dir))
     scored = _scored(fit_ridge(rows), rows)
-    return roc_auc_table(scored, "fraud_probability", "label")
+    return roc_auc_table(scored, "fraud_probability", "label").select("n_rows", "n_positive", "auc")
 
 
 def _holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -226,14 +226,8 @@ def card_logistic_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def card_holdout_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holdout ROC AUC and accuracy against the all-genuine baseline."""
-    scored = _holdout(spark, tables_dir).withColumn(
-        "_hit", (prediction_above(F.col("fraud_probability")) == F.col("label")).cast("double")
-    )
-    auc = roc_auc_table(scored, "fraud_probability", "label").withColumn("_k", F.lit(1))
-    acc = scored.agg(
-        F.avg("_hit").alias("accuracy"), F.avg((F.col("label") == 0.0).cast("double")).alias("baseline_accuracy")
-    ).withColumn("_k", F.lit(1))
-    return auc.join(acc, "_k").select("n_rows", "n_positive", "auc", "accuracy", "baseline_accuracy")
+    report = roc_auc_table(_holdout(spark, tables_dir), "fraud_probability", "label", threshold=0.5)
+    return report.select("n_rows", "n_positive", "auc", "accuracy", "baseline_accuracy")
 
 
 def card_out_of_time_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,14 +238,13 @@ def card_out_of_time_validation(spark: SparkSession, tables_dir: str) -> DataFra
     )
     train, test = rows.where(F.col("day") < TRAINING_DAYS), rows.where(F.col("day") >= TRAINING_DAYS)
     scored = _scored(fit_ridge(train), test)
-    auc = roc_auc_table(scored, "fraud_probability", "label", by=["day"])
-    per_day = scored.groupBy("day").agg(
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
-        F.sum(F.col("label").cast("long")).alias("n_fraud"),
-        F.avg("fraud_probability").alias("mean_fraud_probability"),
-    )
-    return per_day.join(auc.select("day", "auc"), "day", "left").select(
-        "day", "n_rows", "n_fraud", "auc", "mean_fraud_probability"
+    report = roc_auc_table(scored, "fraud_probability", "label", by=["day"])
+    return report.select(
+        "day",
+        "n_rows",
+        F.col("n_positive").alias("n_fraud"),
+        "auc",
+        F.col("mean_score").alias("mean_fraud_probability"),
     )
 
 
@@ -280,7 +273,7 @@ def card_training_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training ROC AUC of the unpenalised 10-iteration model on 32-bit inputs."""
     rows = model_rows(transactions(spark, tables_dir), float32=True)
     scored = _scored(capped_logistic().fit(rows), rows)
-    return roc_auc_table(scored, "fraud_probability", "label")
+    return roc_auc_table(scored, "fraud_probability", "label").select("n_rows", "n_positive", "auc")
 
 
 @dataclass

@@ -17,7 +17,7 @@ from fitloom.functions.checks import all_present
 from fitloom.operators.encode import FeatureSpec, label_indexer
 from fitloom.operators.evaluate import accuracy_expr
 from fitloom.operators.models import array_col, forest
-from fitloom.operators.prepare import column_roles, distinct_rows
+from fitloom.operators.prepare import column_roles, distinct_rows, materialize
 from fitloom.operators.split import hash_split
 from fitloom.plans.contacts import default_labeled_rows
 from fitloom.sources.sinks import read_back, write_table
@@ -92,7 +92,7 @@ def mixed_spec() -> FeatureSpec:
 
 def mixed_forest_scored(df: DataFrame) -> DataFrame:
     spec = mixed_spec()
-    rows = distinct_rows(df).where(F.col("default").isNotNull() & all_present(spec.numeric))
+    rows = materialize(distinct_rows(df).where(F.col("default").isNotNull() & all_present(spec.numeric)))
     rows = label_indexer("default", "label").fit(rows).transform(rows)
     train, test = hash_split(rows, "id", 0.7)
     return spec.pipeline(forest()).fit(train).transform(test)

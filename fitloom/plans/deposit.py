@@ -34,7 +34,7 @@ from fitloom.operators.models import (
     prediction_above,
     ridge_logistic,
 )
-from fitloom.operators.prepare import column_roles, distinct_rows
+from fitloom.operators.prepare import column_roles, distinct_rows, materialize
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_table
@@ -52,7 +52,7 @@ def deposit_spec(unseen: str = "keep") -> FeatureSpec:
 def labelled_rows(df: DataFrame) -> DataFrame:
     """Distinct rows with a deposit answer and every numeric input, plus `label`."""
     spec = deposit_spec()
-    rows = distinct_rows(df).where(F.col(LABEL_SOURCE).isNotNull() & all_present(spec.numeric))
+    rows = materialize(distinct_rows(df).where(F.col(LABEL_SOURCE).isNotNull() & all_present(spec.numeric)))
     return label_indexer(LABEL_SOURCE, "label").fit(rows).transform(rows)
 
 
@@ -118,7 +118,7 @@ def deposit_prediction_export(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _scored_sets(fit: DepositFit) -> DataFrame:
-    cols = ["label", "prediction", class_one_probability().alias("p1")]
+    cols = ["label", class_one_probability().alias("p1")]
     return (
         fit.scored(fit.train)
         .select(F.lit("train").alias("set"), *cols)
@@ -127,9 +127,9 @@ def _scored_sets(fit: DepositFit) -> DataFrame:
 
 
 def _set_metrics(scored: DataFrame, by: str) -> DataFrame:
-    acc = scored.groupBy(by).agg(accuracy_expr("label", "prediction").alias("accuracy"))
-    auc = roc_auc_table(scored, "p1", "label", by=[by])
-    return auc.join(acc, by).select(by, "n_rows", "accuracy", "auc")
+    """n_rows, accuracy (class 1 when its probability exceeds 0.5, the most
+    probable class with ties to 0) and exact AUC per value of `by`."""
+    return roc_auc_table(scored, "p1", "label", by=[by], threshold=0.5).select(by, "n_rows", "accuracy", "auc")
 
 
 def deposit_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,9 +186,7 @@ def deposit_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     for name, est in [("logistic_regression", capped_logistic()), ("random_forest", forest())]:
         fit = fit_deposit(df, est)
         parts.append(
-            fit.scored(fit.test).select(
-                F.lit(name).alias("model"), "label", "prediction", class_one_probability().alias("p1")
-            )
+            fit.scored(fit.test).select(F.lit(name).alias("model"), "label", class_one_probability().alias("p1"))
         )
     scored = parts[0].unionByName(parts[1])
     return _set_metrics(scored, "model")
@@ -224,7 +222,7 @@ def tune_deposit_logistic(df: DataFrame) -> DepositTuning:
         [lr.regParam, lr.fitIntercept, lr.elasticNetParam],
     )
     holdout = result.best_model.transform(test).select("label", class_one_probability().alias("p1"))
-    return DepositTuning(result.candidates, result, roc_auc_table(holdout, "p1", "label"))
+    return DepositTuning(result.candidates, result, roc_auc_table(holdout, "p1", "label").select("n_rows", "auc"))
 
 
 def deposit_logistic_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from fitloom.functions.checks import all_present
 from fitloom.functions.hashing import key_bucket
 from fitloom.operators.evaluate import regression_metrics
 from fitloom.operators.models import array_col, least_squares
-from fitloom.operators.prepare import distinct_rows
+from fitloom.operators.prepare import distinct_rows, materialize
 from fitloom.operators.split import fold_of, hash_split, split_label
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import SHOP_CUSTOMERS_SCHEMA, read_table, table_path
@@ -42,7 +42,8 @@ def with_vectors(rows: DataFrame) -> DataFrame:
 
 def usable_rows(df: DataFrame) -> DataFrame:
     """Distinct customers with all four features and the label present (not NaN)."""
-    return with_vectors(distinct_rows(df).where(all_present(FEATURES + [LABEL], nan_is_missing=True)))
+    rows = distinct_rows(df).where(all_present(FEATURES + [LABEL], nan_is_missing=True))
+    return materialize(with_vectors(rows.select("customer_id", *FEATURES, LABEL)))
 
 
 SHOP_SPLIT_SQL = """
