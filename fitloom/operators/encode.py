@@ -84,6 +84,11 @@ class FeatureSpec:
     unseen: str = "keep"
     output: str = "features"
 
+    @property
+    def features(self) -> list[str]:
+        """Input columns, categorical first."""
+        return self.categorical + self.numeric
+
     @property
     def index_cols(self) -> list[str]:
         return [_safe("ix", i) for i in range(len(self.categorical))]

@@ -214,7 +214,7 @@ def default_labeled_rows(spark: SparkSession, df: DataFrame) -> DataFrame:
     """SQL null check over a named view, exact repeats once, then the default
     label index and a dense vector of the seven numeric fields."""
     checked = where_not_null_sql(spark, df, "bank_contacts_checked", DEFAULT_REQUIRED)
-    rows = materialize(distinct_rows(checked))
+    rows = materialize(distinct_rows(checked).select("id", "default", *DEFAULT_VECTOR_FIELDS))
     labelled = label_indexer("default", "label").fit(rows).transform(rows)
     return labelled.withColumn("features", dense_features(DEFAULT_VECTOR_FIELDS))
 

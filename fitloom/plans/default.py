@@ -92,7 +92,8 @@ def mixed_spec() -> FeatureSpec:
 
 def mixed_forest_scored(df: DataFrame) -> DataFrame:
     spec = mixed_spec()
-    rows = materialize(distinct_rows(df).where(F.col("default").isNotNull() & all_present(spec.numeric)))
+    usable = distinct_rows(df).where(F.col("default").isNotNull() & all_present(spec.numeric))
+    rows = materialize(usable.select("id", "default", *spec.features))
     rows = label_indexer("default", "label").fit(rows).transform(rows)
     train, test = hash_split(rows, "id", 0.7)
     return spec.pipeline(forest()).fit(train).transform(test)

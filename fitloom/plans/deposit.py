@@ -52,7 +52,8 @@ def deposit_spec(unseen: str = "keep") -> FeatureSpec:
 def labelled_rows(df: DataFrame) -> DataFrame:
     """Distinct rows with a deposit answer and every numeric input, plus `label`."""
     spec = deposit_spec()
-    rows = materialize(distinct_rows(df).where(F.col(LABEL_SOURCE).isNotNull() & all_present(spec.numeric)))
+    usable = distinct_rows(df).where(F.col(LABEL_SOURCE).isNotNull() & all_present(spec.numeric))
+    rows = materialize(usable.select("id", LABEL_SOURCE, *spec.features))
     return label_indexer(LABEL_SOURCE, "label").fit(rows).transform(rows)
 
 
