@@ -403,3 +403,105 @@ def contacts_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame
 def contacts_category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category values that differ only in case or surrounding white space."""
     return profile.category_variants(contacts(spark, tables_dir), TEXT_COLUMNS)
+
+
+# --- SQL statements of the encodings, for cross-engine checks --------------------
+
+_FEATURE_CATS = ["job", "marital", "education", "default", "housing", "loan", "contact", "poutcome", "deposit"]
+_FEATURE_NUMS = ["age", "balance", "day", "duration", "campaign", "pdays", "previous"]
+_NUMS_PRESENT = " AND ".join(f"{n} IS NOT NULL" for n in _FEATURE_NUMS)
+
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+def _stack_sql(cols: list[str], source: str, keep: str = "") -> str:
+    return " UNION ALL ".join(
+        f"SELECT {keep}'{c}' AS c, {i} AS o, {_q(c)} AS v FROM {source}" for i, c in enumerate(cols)
+    )
+
+
+# Vocabulary of every feature column (all distinct rows), with each column's
+# slot offset: the number of slots of the columns before it.
+_FEATURE_VOCAB_SQL = f"""
+d AS (SELECT DISTINCT * FROM bank_contacts),
+s AS ({_stack_sql(_FEATURE_CATS, "d")}),
+voc AS (SELECT c, o, v, row_number() OVER (PARTITION BY c ORDER BY count(*) DESC, v) - 1 AS idx
+        FROM s WHERE v IS NOT NULL GROUP BY c, o, v),
+ks AS (SELECT c, o, count(*) AS k FROM voc GROUP BY c, o),
+off AS (SELECT c, o, k, CAST(coalesce(sum(k) OVER (ORDER BY o ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS base,
+               CAST(sum(k) OVER () AS BIGINT) AS width FROM ks),
+slots AS (SELECT voc.c, voc.v, CAST(off.base + voc.idx AS INTEGER) AS slot, off.width FROM voc JOIN off ON voc.c = off.c)
+"""
+
+_NUM_LIST = ", ".join(f"('{n}', {j})" for j, n in enumerate(_FEATURE_NUMS))
+
+FEATURE_SLOTS_SQL = f"""
+WITH {_FEATURE_VOCAB_SQL},
+nums AS (SELECT * FROM (VALUES {_NUM_LIST}) t(c, j))
+SELECT slot, c AS source_column, v AS value, c || '_' || v AS slot_name FROM slots
+UNION ALL
+SELECT CAST((SELECT max(width) FROM off) + j AS INTEGER), c, NULL, c FROM nums
+"""
+
+_ROW_ENTRIES = " UNION ALL ".join(
+    f"SELECT rk, id, {j} AS j, CAST({n} AS DOUBLE) AS x FROM r" for j, n in enumerate(_FEATURE_NUMS)
+)
+
+FEATURE_ENTRIES_SQL = f"""
+WITH {_FEATURE_VOCAB_SQL},
+r AS (SELECT row_number() OVER () AS rk, * FROM d WHERE {_NUMS_PRESENT}),
+rs AS ({_stack_sql(_FEATURE_CATS, "r", "rk, id, ")})
+SELECT rs.id, slots.slot, 1.0 AS value FROM rs JOIN slots ON rs.c = slots.c AND rs.v = slots.v
+UNION ALL
+SELECT id, CAST((SELECT max(width) FROM off) + j AS INTEGER), x FROM ({_ROW_ENTRIES}) WHERE x <> 0
+"""
+
+_NUM_ARRAY = ", ".join(f"CAST({n} AS DOUBLE)" for n in _FEATURE_NUMS)
+_OUT_COLS = ", ".join(_q(c) for c in [f.name for f in BANK_CONTACTS_SCHEMA.fields if f.name != "month"])
+
+FEATURE_TABLE_SQL = f"""
+WITH {_FEATURE_VOCAB_SQL},
+r AS (SELECT row_number() OVER () AS rk, * FROM d WHERE {_NUMS_PRESENT}),
+rs AS ({_stack_sql(_FEATURE_CATS, "r", "rk, ")}),
+hot AS (SELECT rk, list(slots.slot) AS hot FROM rs JOIN slots ON rs.c = slots.c AND rs.v = slots.v GROUP BY rk),
+w AS (SELECT max(width) AS width FROM off)
+SELECT {_OUT_COLS},
+  list_transform(range(w.width), lambda i: CASE WHEN list_contains(coalesce(hot.hot, []), i) THEN 1.0 ELSE 0.0 END)
+    || [{_NUM_ARRAY}] AS features
+FROM r LEFT JOIN hot ON r.rk = hot.rk, w
+"""
+
+_ONE_HOT_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in ONE_HOT_COLUMNS)
+ONE_HOT_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM bank_contacts WHERE {_ONE_HOT_PRESENT}),
+s AS ({_stack_sql(ONE_HOT_COLUMNS, "r", "id, ")}),
+voc AS (SELECT c, v, row_number() OVER (PARTITION BY c ORDER BY count(*) DESC, v) - 1 AS idx,
+               count(*) OVER (PARTITION BY c) AS k FROM s GROUP BY c, v)
+SELECT s.id, s.c AS column_name, CAST(voc.idx AS INTEGER) AS category_index,
+  list_transform(range(voc.k - 1), lambda i: CASE WHEN i = voc.idx THEN 1.0 ELSE 0.0 END) AS one_hot
+FROM s JOIN voc ON s.c = voc.c AND s.v = voc.v
+"""
+
+_BUCKET_SQL = "CAST('0x' || substr(md5('1:' || CAST(id AS VARCHAR)), 1, 8) AS BIGINT) % 10000"
+UNSEEN_KEEP_SQL = f"""
+WITH b AS (SELECT *, {_BUCKET_SQL} AS bucket FROM (SELECT DISTINCT * FROM bank_contacts)),
+tr AS (SELECT * FROM b WHERE bucket < 7000),
+te AS (SELECT * FROM b WHERE bucket >= 7000),
+s AS ({_stack_sql(UNSEEN_KEEP_COLUMNS, "tr")}),
+voc AS (SELECT c, v, row_number() OVER (PARTITION BY c ORDER BY count(*) DESC, v) - 1 AS idx
+        FROM s WHERE v IS NOT NULL GROUP BY c, v),
+ks AS (SELECT c, count(*) AS k FROM voc GROUP BY c),
+h AS ({_stack_sql(UNSEEN_KEEP_COLUMNS, "te", "id, ")})
+SELECT h.id, h.c AS column_name, h.v AS value, CAST(coalesce(voc.idx, ks.k) AS INTEGER) AS category_index
+FROM h JOIN ks ON h.c = ks.c LEFT JOIN voc ON h.c = voc.c AND h.v = voc.v
+"""
+
+CATEGORY_VARIANTS_SQL = f"""
+WITH s AS ({_stack_sql(TEXT_COLUMNS, "bank_contacts")}),
+g AS (SELECT c, v, count(*) AS n, lower(regexp_replace(v, '^\\s+|\\s+$', '', 'g')) AS nf
+      FROM s WHERE v IS NOT NULL GROUP BY c, v)
+SELECT c AS column_name, v AS value, nf AS normal, CAST(n AS BIGINT) AS n
+FROM (SELECT *, count(*) OVER (PARTITION BY c, nf) AS shared FROM g) WHERE shared > 1
+"""

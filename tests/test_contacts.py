@@ -17,6 +17,12 @@ ORACLE_CASES = [
     ("contacts_cardinality_exact", c.CARDINALITY_EXACT_SQL),
     ("contacts_label_balance", c.LABEL_BALANCE_SQL),
     ("contacts_duplicate_report", c.DUPLICATE_REPORT_SQL),
+    ("contact_feature_slots", c.FEATURE_SLOTS_SQL),
+    ("contact_feature_entries", c.FEATURE_ENTRIES_SQL),
+    ("contact_feature_table", c.FEATURE_TABLE_SQL),
+    ("contacts_one_hot", c.ONE_HOT_SQL),
+    ("contacts_unseen_category_keep", c.UNSEEN_KEEP_SQL),
+    ("contacts_category_variants", c.CATEGORY_VARIANTS_SQL),
 ]
 
 
