@@ -266,7 +266,7 @@ def card_fraud_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_fraud_scoring(spark, table_path(tables_dir, "card_transactions"), scratch_path(spark, "fraud-scores"))
 
 
-# --- the reference-style 10-iteration model and its tuning -------------------------
+# --- the quick 10-iteration model and its tuning --------------------------------------
 
 
 def card_training_auc(spark: SparkSession, tables_dir: str) -> DataFrame:

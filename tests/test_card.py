@@ -14,7 +14,7 @@ def test_dedup_is_idempotent_and_one_row_per_id(spark, odd_dir):
     assert twice.count() == once.count()
 
 
-def test_ridge_coefficients_match_reference_solver(spark, tables_dir):
+def test_ridge_coefficients_match_newton_solver(spark, tables_dir):
     rows = card.model_rows(card.transactions(spark, tables_dir)).select(*card.CARD_FEATURES, "label").collect()
     x = np.array([[float(r[c]) for c in card.CARD_FEATURES] for r in rows])
     y = np.array([r.label for r in rows])

@@ -36,7 +36,7 @@ def test_classification_probabilities_and_export(spark, tables_dir, scratch):
     assert spark.read.parquet(scratch + "/t").count() == before
 
 
-def test_converged_probabilities_match_reference_solver(spark, tables_dir):
+def test_converged_probabilities_match_newton_solver(spark, tables_dir):
     df = deposit.contacts(spark, tables_dir)
     fit = deposit.fit_deposit(df, ridge_logistic())
     feats = fit.model.transform(fit.train).select(vector_to_array("features").alias("f"), "label").collect()

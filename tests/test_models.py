@@ -7,7 +7,7 @@ from fitloom.operators.models import capped_logistic, least_squares, ridge_logis
 
 
 def ridge_newton(x, y, lam=0.0005, iters=60):
-    """Reference solver: mean log-loss + lam * sum((w_j * sd_j)^2), intercept free."""
+    """Newton solver: mean log-loss + lam * sum((w_j * sd_j)^2), intercept free."""
     n, d = x.shape
     sd = x.std(axis=0, ddof=1)
     xa = np.hstack([x, np.ones((n, 1))])
