@@ -343,3 +343,28 @@ def float_training_columns(df: DataFrame, strict: bool = True) -> DataFrame:
     `label`. Strict casting fails on a malformed value; lenient gives null."""
     cast = cast_columns(df.select("txn_id", *CARD_FEATURES, "class"), CARD_FEATURES + ["class"], "float", strict)
     return cast.withColumnRenamed("class", "label")
+
+
+# --- model quality per merchant -------------------------------------------------------
+
+
+def card_merchant_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud share and holdout quality of the ridge fraud model per merchant.
+
+    The model is fitted on the training split; per merchant over its labelled
+    holdout transactions: n_rows, n_fraud, fraud_share, exact ROC AUC (null
+    when the merchant lacks either class) and mean fraud probability. The AUC
+    sweep splits every merchant's scores into ranges, so the largest merchant
+    is not handled by a single task. Transactions without a merchant are left
+    out.
+    """
+    scored = _holdout(spark, tables_dir).where(F.col("merchant_id").isNotNull())
+    report = roc_auc_table(scored, "fraud_probability", "label", by=["merchant_id"])
+    return report.select(
+        "merchant_id",
+        "n_rows",
+        F.col("n_positive").alias("n_fraud"),
+        (F.col("n_positive") / F.col("n_rows")).alias("fraud_share"),
+        "auc",
+        F.col("mean_score").alias("mean_fraud_probability"),
+    )

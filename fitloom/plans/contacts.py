@@ -8,7 +8,7 @@ Jobs here count exact repeats once unless they report on raw rows.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.checks import all_present, null_names
@@ -276,16 +276,21 @@ def quarantine_flags(df: DataFrame, required: list[str] = QUARANTINE_REQUIRED) -
 
 def run_null_quarantine(spark: SparkSession, input_path: str, clean_target: str, quarantine_target: str) -> DataFrame:
     """Entry point: write usable contacts to `clean_target` and the rest, with
-    the names of their missing columns, to `quarantine_target`. The flagged
-    rows are written once to the quarantine side's staging table, and both
-    outputs are cut from it, so the input is scanned once."""
+    the names of their missing columns, to `quarantine_target`; returns the
+    per-row flags. The flagged rows are kept (memory, then disk) for the two
+    writes, so the input is scanned once, and released afterwards."""
+    from pyspark.storagelevel import StorageLevel
+
     flagged = quarantine_flags(spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(input_path))
-    staging = scratch_path(spark, "contacts-flagged")
-    write_table(flagged, staging)
-    flagged = read_back(spark, staging)
-    write_table(flagged.where("kept").drop("missing", "kept"), clean_target)
-    write_table(flagged.where("NOT kept").drop("kept"), quarantine_target)
-    return flagged.select("id", "missing", "kept")
+    kept = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(kept.where("kept").drop("missing", "kept"), clean_target)
+        write_table(kept.where("NOT kept").drop("kept"), quarantine_target)
+    finally:
+        kept.unpersist()
+    clean = read_back(spark, clean_target).select("id", F.array().cast("array<string>").alias("missing"), F.lit(True).alias("kept"))
+    held = read_back(spark, quarantine_target).select("id", "missing", F.lit(False).alias("kept"))
+    return clean.unionByName(held)
 
 
 def contacts_null_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -505,3 +510,40 @@ g AS (SELECT c, v, count(*) AS n, lower(regexp_replace(v, '^\\s+|\\s+$', '', 'g'
 SELECT c AS column_name, v AS value, nf AS normal, CAST(n AS BIGINT) AS n
 FROM (SELECT *, count(*) OVER (PARTITION BY c, nf) AS shared FROM g) WHERE shared > 1
 """
+
+
+# --- drift between labelled contacts and leads awaiting scoring --------------------
+
+DRIFT_COLUMNS = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "poutcome"]
+
+
+def contacts_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category levels of labelled contacts against leads awaiting an outcome.
+
+    Per text column and value (distinct rows of each table): n and share of
+    the column's non-null rows in each table, and status 'both',
+    'contacts_only' (a level the leads no longer use) or 'leads_only' (a level
+    a model fitted on contacts has never seen and will encode as zeros).
+    """
+    def vocab(name: str, suffix: str) -> DataFrame:
+        v = category_vocabulary(distinct_rows(read_table(spark, tables_dir, name)), DRIFT_COLUMNS)
+        total = F.sum("n").over(Window.partitionBy("column_name"))
+        return v.select(
+            "column_name", "value", F.col("n").alias(f"n_{suffix}"), (F.col("n") / total).alias(f"share_{suffix}")
+        )
+
+    joined = vocab("bank_contacts", "contacts").join(vocab("bank_leads", "leads"), ["column_name", "value"], "full")
+    status = (
+        F.when(F.col("n_contacts").isNotNull() & F.col("n_leads").isNotNull(), "both")
+        .when(F.col("n_contacts").isNotNull(), "contacts_only")
+        .otherwise("leads_only")
+    )
+    return joined.select(
+        "column_name",
+        "value",
+        F.coalesce(F.col("n_contacts"), F.lit(0)).cast("long").alias("n_contacts"),
+        F.coalesce(F.col("n_leads"), F.lit(0)).cast("long").alias("n_leads"),
+        F.coalesce(F.col("share_contacts"), F.lit(0.0)).alias("share_contacts"),
+        F.coalesce(F.col("share_leads"), F.lit(0.0)).alias("share_leads"),
+        status.alias("status"),
+    )

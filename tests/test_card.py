@@ -85,3 +85,14 @@ def test_class_balance_shares(spark, tables_dir):
             r.share for r in rows if r.scope == scope and r["class"] is not None
         ]
         assert sum(shares) == pytest.approx(1.0)
+
+
+def test_merchant_rates_add_up_to_holdout(spark, tables_dir):
+    per = card.card_merchant_fraud_rates(spark, tables_dir).collect()
+    scored = card._holdout(spark, tables_dir).where(F.col("merchant_id").isNotNull())
+    assert sum(r.n_rows for r in per) == scored.count()
+    assert sum(r.n_fraud for r in per) == scored.where("label = 1").count()
+    rows = scored.select("merchant_id", "fraud_probability", "label").collect()
+    for r in sorted(per, key=lambda r: -r.n_rows)[:3]:
+        want = brute_auc([(x.fraud_probability, x.label) for x in rows if x.merchant_id == r.merchant_id])
+        assert (r.auc is None and want is None) or r.auc == pytest.approx(want, abs=1e-12)

@@ -99,3 +99,13 @@ def test_random_split_covers_every_row_once(spark, tables_dir):
     assert out.count() == n
     share = out.where("split = 'train'").count() / n
     assert abs(share - 0.7) <= 4 * (0.21 / n) ** 0.5
+
+
+def test_vocabulary_drift_statuses(spark, tables_dir):
+    out = c.contacts_vocabulary_drift(spark, tables_dir).collect()
+    assert {r.status for r in out} <= {"both", "contacts_only", "leads_only"}
+    for r in out:
+        assert (r.n_contacts > 0) == (r.status != "leads_only")
+        assert (r.n_leads > 0) == (r.status != "contacts_only")
+    for col in {r.column_name for r in out}:
+        assert sum(r.share_contacts for r in out if r.column_name == col) == pytest.approx(1.0)
