@@ -22,6 +22,7 @@ import math
 from dataclasses import dataclass
 from multiprocessing.pool import ThreadPool
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.tuning import ParamGridBuilder
@@ -179,15 +180,19 @@ def cross_validate(
     label: str,
     param_order: list,
     parallelism: int = 8,
+    features: Pipeline | None = None,
 ) -> TuningResult:
     """k-fold cross-validation on a precomputed fold column, scored by exact
     ROC AUC (ties one half); the best candidate (highest mean AUC, lowest
     number on ties) is refitted on all rows.
 
-    Each fold's training and validation rows are cached once and shared by
-    all candidates, whose fits run concurrently as independent Spark jobs.
-    Fold membership is a plain column filter, so no row leaves the JVM.
-    `param_order` lists the Param objects whose values label each candidate.
+    `features`, when given, is an unfitted feature pipeline that does not
+    depend on the candidates: it is fitted once per fold on that fold's
+    training rows (and once on all rows for the refit), and the candidates
+    share its output. Each fold's rows are cached once, the candidates' fits
+    run concurrently as independent Spark jobs, and fold membership is a plain
+    column filter, so no row leaves the JVM. `param_order` lists the Param
+    objects whose values label each candidate.
     """
     spark = data.sparkSession
     evaluator = BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC", numBins=0)
@@ -196,8 +201,13 @@ def cross_validate(
     pool = ThreadPool(processes=max(1, min(parallelism, len(grid))))
     try:
         for k in range(folds):
-            train = data.where(F.col(fold_col) != F.lit(k)).persist(StorageLevel.MEMORY_AND_DISK)
-            valid = data.where(F.col(fold_col) == F.lit(k)).persist(StorageLevel.MEMORY_AND_DISK)
+            train = data.where(F.col(fold_col) != F.lit(k))
+            valid = data.where(F.col(fold_col) == F.lit(k))
+            if features is not None:
+                encoder = features.fit(train)
+                train, valid = encoder.transform(train), encoder.transform(valid)
+            train = train.persist(StorageLevel.MEMORY_AND_DISK)
+            valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
 
             def score(i: int, train=train, valid=valid) -> tuple[int, float]:
                 model = estimator.fit(train, grid[i])
@@ -209,7 +219,12 @@ def cross_validate(
             valid.unpersist()
         metrics = [t / folds for t in totals]
         best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
-        best_model = estimator.fit(data, grid[best])
+        if features is None:
+            best_model = estimator.fit(data, grid[best])
+        else:
+            encoder = features.fit(data)
+            fitted = estimator.fit(encoder.transform(data), grid[best])
+            best_model = PipelineModel(stages=list(encoder.stages) + [fitted])
     finally:
         pool.close()
         data.unpersist()

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.storagelevel import StorageLevel
 
 from fitloom.sources.workspace import shared_dir
 
@@ -30,13 +29,11 @@ def materialize(df: DataFrame) -> DataFrame:
     optimiser passes, scoring); reading the checkpoint instead of repeating
     the scan and the repeat-removal shuffle saves those passes, and a lost
     executor costs a re-read of checkpoint files rather than a recomputation.
+    The checkpoint keeps the partitioning adaptive execution chose for the
+    last shuffle, so small inputs are not spread over many tiny tasks.
     """
     shared_dir(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return cached.checkpoint(eager=True)
-    finally:
-        cached.unpersist()
+    return df.checkpoint(eager=True)
 
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

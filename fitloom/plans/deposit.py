@@ -214,13 +214,14 @@ def tune_deposit_logistic(df: DataFrame) -> DepositTuning:
     lr = capped_logistic()
     spec = deposit_spec("keep")
     result = cross_validate(
-        spec.pipeline(lr),
+        lr,
         logistic_grid(lr),
         train,
         "_fold",
         2,
         "label",
         [lr.regParam, lr.fitIntercept, lr.elasticNetParam],
+        features=spec.pipeline(),
     )
     holdout = result.best_model.transform(test).select("label", class_one_probability().alias("p1"))
     return DepositTuning(result.candidates, result, roc_auc_table(holdout, "p1", "label").select("n_rows", "auc"))
