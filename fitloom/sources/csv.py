@@ -22,10 +22,16 @@ _CSV_OPTIONS = {
 }
 
 
+# Types a text cell can be inferred as; anything else Spark might infer
+# (boolean, date, timestamp, decimal) is read as text.
+INFERRED_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.StringType)
+
+
 def infer_csv_schema(spark: SparkSession, path: str) -> T.StructType:
-    """Infer column types from the cells: int when all fit 32 bits, else bigint;
-    double for decimals; string otherwise, and for all-empty columns."""
-    return (
+    """Infer column types from the cells: int when every value fits 32 bits,
+    else bigint; double for numbers with decimals (or NaN); string for
+    anything else and for all-empty columns. One pass over the text."""
+    inferred = (
         spark.read.options(**_CSV_OPTIONS)
         .option("inferSchema", "true")
         .option("preferDate", "false")
@@ -33,6 +39,12 @@ def infer_csv_schema(spark: SparkSession, path: str) -> T.StructType:
         .csv(path)
         .schema
     )
+    return T.StructType(
+        [
+            f if isinstance(f.dataType, INFERRED_TYPES) else T.StructField(f.name, T.StringType(), f.nullable)
+            for f in inferred.fields
+        ]
+    )
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
