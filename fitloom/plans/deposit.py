@@ -28,11 +28,14 @@ from fitloom.operators.evaluate import (
 from fitloom.operators.models import (
     array_col,
     capped_logistic,
+    class_columns,
     class_one_probability,
     coefficient_table,
     forest,
     prediction_above,
+    quick_logistic,
     ridge_logistic,
+    vector_width,
 )
 from fitloom.operators.prepare import column_roles, distinct_rows, materialize
 from fitloom.operators.split import fold_of, hash_split
@@ -65,14 +68,22 @@ class DepositFit:
     test: DataFrame
 
     def scored(self, rows: DataFrame) -> DataFrame:
-        return self.model.transform(rows)
+        """Rows with features, probability vector and prediction."""
+        return class_columns(self.model.transform(rows))
 
 
-def fit_deposit(df: DataFrame, estimator, unseen: str = "keep") -> DepositFit:
+def fit_deposit(df: DataFrame, estimator=None, unseen: str = "keep") -> DepositFit:
+    """Split, learn category slots on the training rows, fit the classifier.
+
+    Without an estimator, the unpenalised at-most-10-iteration model is used
+    (Newton steps for vectors of up to 4096 slots)."""
     rows = labelled_rows(df)
     train, test = hash_split(rows, "id", 0.7)
     spec = deposit_spec(unseen)
-    model = spec.pipeline(estimator).fit(train)
+    encoder = spec.pipeline().fit(train)
+    encoded = encoder.transform(train)
+    est = estimator if estimator is not None else quick_logistic(vector_width(encoded))
+    model = PipelineModel(stages=list(encoder.stages) + [est.fit(encoded)])
     return DepositFit(model, spec, train, test)
 
 
@@ -90,16 +101,16 @@ class DepositRun:
 
 
 def run_deposit_logistic(spark: SparkSession, input_path: str, target: str) -> DepositRun:
-    """Entry point: fit the 10-iteration logistic model on the training split,
+    """Entry point: fit the quick logistic model on the training split,
     write scored holdout rows (id, label, features, probability, prediction)
     to `target`, failing without writing if it exists, and report the
     training accuracy."""
     df = spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(input_path)
-    fit = fit_deposit(df, capped_logistic())
+    fit = fit_deposit(df)
     scored = fit.scored(fit.test).select("id", "label", "features", "probability", "prediction")
     write_table(scored, target)
-    accuracy = float(fit.model.stages[-1].summary.accuracy)
-    return DepositRun(read_back(spark, target), accuracy)
+    accuracy = fit.scored(fit.train).agg(accuracy_expr("label", "prediction")).first()[0]
+    return DepositRun(read_back(spark, target), float(accuracy))
 
 
 def deposit_logistic_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,13 +146,13 @@ def _set_metrics(scored: DataFrame, by: str) -> DataFrame:
 
 def deposit_holdout_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and holdout accuracy and exact ROC AUC, labelled by set."""
-    fit = fit_deposit(contacts(spark, tables_dir), capped_logistic())
+    fit = fit_deposit(contacts(spark, tables_dir))
     return _set_metrics(_scored_sets(fit), "set")
 
 
 def deposit_training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of training contacts the logistic model classifies correctly."""
-    fit = fit_deposit(contacts(spark, tables_dir), capped_logistic())
+    fit = fit_deposit(contacts(spark, tables_dir))
     return fit.scored(fit.train).agg(
         F.count(F.lit(1)).cast("long").alias("n_train"), accuracy_expr("label", "prediction").alias("accuracy")
     )
@@ -184,7 +195,7 @@ def deposit_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     accuracy and exact ROC AUC of the class-1 probability per model."""
     df = contacts(spark, tables_dir)
     parts = []
-    for name, est in [("logistic_regression", capped_logistic()), ("random_forest", forest())]:
+    for name, est in [("logistic_regression", None), ("random_forest", forest())]:
         fit = fit_deposit(df, est)
         parts.append(
             fit.scored(fit.test).select(F.lit(name).alias("model"), "label", class_one_probability().alias("p1"))

@@ -71,3 +71,18 @@ def test_holdout_metrics_label_both_sets(spark, tables_dir):
     rows = {r.set: r for r in deposit.deposit_holdout_metrics(spark, tables_dir).collect()}
     assert set(rows) == {"train", "test"}
     assert all(0.5 < r.auc <= 1 for r in rows.values())
+
+
+def test_quick_model_is_close_to_maximum_likelihood(spark, tables_dir):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.regression import GeneralizedLinearRegressionModel
+
+    df = deposit.contacts(spark, tables_dir)
+    quick = deposit.fit_deposit(df)
+    assert isinstance(quick.model.stages[-1], GeneralizedLinearRegressionModel)
+    assert quick.model.stages[-1].summary.numIterations <= 10
+    full = deposit.fit_deposit(df, LogisticRegression(maxIter=1000, tol=1e-12))
+    a = {r.id: r.probability[1] for r in quick.scored(quick.test).select("id", "probability").collect()}
+    b = {r.id: r.probability[1] for r in full.scored(full.test).select("id", "probability").collect()}
+    assert a.keys() == b.keys()
+    assert max(abs(a[k] - b[k]) for k in a) <= 0.05
