@@ -20,10 +20,12 @@ from fitloom.operators.evaluate import TuningResult, cross_validate, logistic_gr
 from fitloom.operators.models import (
     array_col,
     capped_logistic,
+    class_columns,
     class_one_probability,
     coefficient_table,
     forest,
     prediction_above,
+    quick_logistic,
     ridge_logistic,
 )
 from fitloom.operators.prepare import cast_columns, materialize, one_per_key
@@ -199,8 +201,8 @@ def card_logistic_converged_coefficients(spark: SparkSession, tables_dir: str) -
 
 
 def _scored(model, rows: DataFrame) -> DataFrame:
-    p1 = class_one_probability()
-    return model.transform(rows).withColumn("fraud_probability", p1)
+    out = class_columns(model.transform(rows))
+    return out.withColumn("fraud_probability", class_one_probability())
 
 
 def card_training_auc_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,9 +272,10 @@ def card_fraud_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def card_training_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training ROC AUC of the unpenalised 10-iteration model on 32-bit inputs."""
+    """Training ROC AUC of the unpenalised model (at most 10 iterations) on
+    32-bit inputs."""
     rows = model_rows(transactions(spark, tables_dir), float32=True)
-    scored = _scored(capped_logistic().fit(rows), rows)
+    scored = _scored(quick_logistic(len(CARD_FEATURES)).fit(rows), rows)
     return roc_auc_table(scored, "fraud_probability", "label").select("n_rows", "n_positive", "auc")
 
 
