@@ -91,8 +91,13 @@ def roc_auc_table(
         .select(*by, "_range", F.coalesce(F.sum("_range_neg").over(below_range), F.lit(0)).alias("_offset"))
     )
     below_score = Window.partitionBy(*by, "_range").orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)
-    swept = bucketed.join(offsets, on=[*by, "_range"]).withColumn(
-        "_below", F.col("_offset") + F.coalesce(F.sum("_neg").over(below_score), F.lit(0))
+    # Null-safe on the group columns, so a null group keeps its rows.
+    o = offsets.select(*[F.col(c).alias(f"_o_{i}") for i, c in enumerate(by)], F.col("_range").alias("_o_range"), "_offset")
+    cond = [bucketed[c].eqNullSafe(o[f"_o_{i}"]) for i, c in enumerate(by)] + [bucketed["_range"] == o["_o_range"]]
+    swept = (
+        bucketed.join(o, on=cond)
+        .drop(*[f"_o_{i}" for i in range(len(by))], "_o_range")
+        .withColumn("_below", F.col("_offset") + F.coalesce(F.sum("_neg").over(below_score), F.lit(0)))
     )
     above = F.col("_score") > F.lit(threshold)
     agg = swept.groupBy(*by).agg(

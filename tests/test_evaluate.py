@@ -63,3 +63,10 @@ def test_regression_metrics_match_numpy(spark):
     assert row.rmse == pytest.approx(np.sqrt(np.mean(res**2)))
     assert row.mae == pytest.approx(np.mean(np.abs(res)))
     assert row.r2 == pytest.approx(1 - np.sum(res**2) / np.sum((y - y.mean()) ** 2))
+
+
+def test_null_group_is_kept(spark):
+    rows = [(None, 0.2, 0.0), (None, 0.7, 1.0), ("a", 0.4, 1.0), ("a", 0.3, 0.0)]
+    df = spark.createDataFrame(rows, "g string, s double, y double")
+    got = {r.g: (r.n_rows, r.auc) for r in roc_auc_table(df, "s", "y", by=["g"]).collect()}
+    assert got == {None: (2, 1.0), "a": (2, 1.0)}
