@@ -26,9 +26,11 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.operators.rank import ordered_index
+
 FREQUENCY_ORDER = "frequencyDesc"
 
 
@@ -46,7 +48,8 @@ def category_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
     ``category_index`` (0-based rank by n descending, ties by value ascending).
 
     Counting is one aggregation over all columns at once, partially combined
-    map-side; ranking runs per column over distinct values only.
+    map-side; ranking runs over distinct values, range-partitioned so a
+    column with very many values is spread over many tasks.
     """
     counts = (
         stacked_values(df, cols)
@@ -54,8 +57,7 @@ def category_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    rank = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("category_index", (F.row_number().over(rank) - 1).cast("int"))
+    return ordered_index(counts, ["column_name"], [F.col("n").desc(), F.col("value").asc()], "category_index")
 
 
 def label_indexer(label: str, output: str = "label") -> StringIndexer:

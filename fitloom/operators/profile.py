@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.encode import stacked_values
+from fitloom.operators.rank import ordered_index
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -133,13 +134,17 @@ def value_balance(df: DataFrame, cols: list[str], name_col: str = "label_column"
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_col = Window.partitionBy("column_name")
-    rank = Window.partitionBy("column_name", F.col("value").isNull()).orderBy(F.col("n").desc(), F.col("value").asc())
-    non_null = F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).over(per_col)
-    return counts.select(
+    per_col = counts.where(F.col("value").isNotNull()).groupBy("column_name").agg(F.sum("n").alias("_labelled"))
+    ranked = ordered_index(
+        counts.withColumn("_is_null", F.col("value").isNull()),
+        ["column_name", "_is_null"],
+        [F.col("n").desc(), F.col("value").asc()],
+        "_index",
+    )
+    return ranked.join(per_col, "column_name", "left").select(
         F.col("column_name").alias(name_col),
         "value",
         F.col("n").cast("long").alias("n"),
-        F.when(F.col("value").isNotNull(), F.col("n") / non_null).alias("share"),
-        F.when(F.col("value").isNotNull(), (F.row_number().over(rank) - 1).cast("int")).alias("label_index"),
+        F.when(F.col("value").isNotNull(), F.col("n") / F.col("_labelled")).alias("share"),
+        F.when(F.col("value").isNotNull(), F.col("_index")).alias("label_index"),
     )
