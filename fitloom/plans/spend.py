@@ -163,3 +163,29 @@ def spend_cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_fold = regression_metrics(predicted, LABEL, "prediction", by=["fold"])
     pooled = regression_metrics(predicted, LABEL, "prediction").withColumn("fold", F.lit(-1))
     return per_fold.unionByName(pooled).select(F.col("fold").cast("int"), "n_rows", "rmse", "r2")
+
+
+def spend_residual_outliers(spark: SparkSession, tables_dir: str, k: float = 3.5) -> DataFrame:
+    """Customers whose spend is far from what their usage figures predict.
+
+    Fit least squares on every usable customer, then score each residual by a
+    robust z = (residual - median) / (1.4826 * median absolute deviation);
+    customers with |z| > k are returned for review (implausible usage figures,
+    data-entry errors, unusual buyers). The two medians are single numbers
+    from mergeable quantile sketches (relative rank error 1e-4), so no group
+    is collected in one task; a zero deviation flags nobody.
+    """
+    fitted = spend_regression_all_rows(spark, tables_dir)
+    median = fitted.agg(F.percentile_approx("residual", 0.5, 10000)).first()[0]
+    mad = None
+    if median is not None:
+        deviation = F.abs(F.col("residual") - F.lit(median))
+        mad = fitted.agg(F.percentile_approx(deviation, 0.5, 10000)).first()[0]
+    if mad:
+        robust_z = (F.col("residual") - F.lit(median)) / F.lit(1.4826 * mad)
+    else:
+        robust_z = F.lit(None).cast("double")
+    scored = fitted.withColumn("robust_z", robust_z)
+    return scored.where(F.abs(F.col("robust_z")) > F.lit(k)).select(
+        "customer_id", "label", "prediction", "residual", "robust_z"
+    )

@@ -67,3 +67,16 @@ def test_feature_vectors_keep_null_labels(spark, odd_dir):
     raw = read_table(spark, odd_dir, "shop_customers")
     assert out.count() <= raw.dropDuplicates().count()
     assert all(len(r.features) == 4 for r in out.collect())
+
+
+def test_residual_outliers_match_numpy(spark, tables_dir):
+    fitted = spend.spend_regression_all_rows(spark, tables_dir).collect()
+    res = np.array([r.residual for r in fitted])
+    med = np.median(res)
+    mad = np.median(np.abs(res - med))
+    z = (res - med) / (1.4826 * mad)
+    want = {r.customer_id for r, zz in zip(fitted, z) if abs(zz) > 3.6}
+    got = {r.customer_id: r.robust_z for r in spend.spend_residual_outliers(spark, tables_dir).collect()}
+    # sketch medians may move the cut slightly; clear outliers must all be found
+    assert want <= set(got)
+    assert all(abs(v) > 3.5 for v in got.values())
