@@ -40,7 +40,7 @@ from fitloom.operators.models import (
 from fitloom.operators.prepare import column_roles, distinct_rows, materialize
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
-from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_table
+from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, BANK_LEADS_SCHEMA, read_table, table_path
 from fitloom.sources.workspace import scratch_path
 
 LABEL_SOURCE = "deposit"
@@ -115,16 +115,12 @@ def run_deposit_logistic(spark: SparkSession, input_path: str, target: str) -> D
 
 def deposit_logistic_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out contacts scored by the logistic model, read back from the written table."""
-    from fitloom.sources.tables import table_path
-
     run = run_deposit_logistic(spark, table_path(tables_dir, "bank_contacts"), scratch_path(spark, "deposit-logistic"))
     return run.predictions.select("id", "label", "probability", "prediction")
 
 
 def deposit_prediction_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored holdout rows written in error-if-exists mode and read back."""
-    from fitloom.sources.tables import table_path
-
     run = run_deposit_logistic(spark, table_path(tables_dir, "bank_contacts"), scratch_path(spark, "deposit-export"))
     return run.predictions.select("id", "label", "features", "probability", "prediction")
 
@@ -270,8 +266,6 @@ def run_lead_scoring(
     """Entry point: score distinct leads with every numeric input present and
     write them to `target` (fails if it exists); leads left out for a missing
     numeric go to `left_out_target` with the names of what is missing."""
-    from fitloom.sources.tables import BANK_LEADS_SCHEMA
-
     model = fit_full_deposit_model(spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(contacts_path))
     leads = distinct_rows(spark.read.schema(BANK_LEADS_SCHEMA).parquet(leads_path))
     numeric = deposit_spec().numeric
@@ -284,8 +278,6 @@ def run_lead_scoring(
 
 def lead_deposit_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Leads awaiting an outcome scored by the model fitted on all labelled contacts."""
-    from fitloom.sources.tables import table_path
-
     run = run_lead_scoring(
         spark,
         table_path(tables_dir, "bank_contacts"),
