@@ -96,3 +96,17 @@ def test_merchant_rates_add_up_to_holdout(spark, tables_dir):
     for r in sorted(per, key=lambda r: -r.n_rows)[:3]:
         want = brute_auc([(x.fraud_probability, x.label) for x in rows if x.merchant_id == r.merchant_id])
         assert (r.auc is None and want is None) or r.auc == pytest.approx(want, abs=1e-12)
+
+
+def test_forest_auc_when_enough_frauds(spark):
+    import os
+
+    from fitloom.operators.evaluate import roc_auc_table
+    from tests.conftest import data_root
+
+    d = os.path.join(data_root(), "sf0.1")
+    scored = card.card_forest_classification(spark, d)
+    rep = roc_auc_table(scored, "fraud_probability", "label").first()
+    assert rep.n_positive >= 20
+    assert rep.auc >= 0.8
+    assert scored.where((F.col("prediction") == 1.0) != (F.col("fraud_probability") > 0.5)).count() == 0
