@@ -110,3 +110,20 @@ def test_forest_auc_when_enough_frauds(spark):
     assert rep.n_positive >= 20
     assert rep.auc >= 0.8
     assert scored.where((F.col("prediction") == 1.0) != (F.col("fraud_probability") > 0.5)).count() == 0
+
+
+def test_tuning_equals_a_manual_fold_loop(spark, tables_dir):
+    from fitloom.operators.evaluate import roc_auc_table
+    from fitloom.operators.models import capped_logistic
+    from fitloom.operators.split import fold_of
+
+    tuning = card.tune_card_logistic(card.transactions(spark, tables_dir))
+    rows = card.model_rows(card.transactions(spark, tables_dir), float32=True).withColumn("_fold", fold_of("txn_id", 2))
+    cand = 9  # reg_param 0.01, fit_intercept true, elastic_net_param 0
+    aucs = []
+    for k in range(2):
+        lr = capped_logistic().setRegParam(0.01).setFitIntercept(True).setElasticNetParam(0.0)
+        model = lr.fit(rows.where(F.col("_fold") != k))
+        scored = card._scored(model, rows.where(F.col("_fold") == k))
+        aucs.append(roc_auc_table(scored, "fraud_probability", "label").first().auc)
+    assert tuning.result.mean_auc[cand] == pytest.approx(sum(aucs) / 2, abs=1e-9)
