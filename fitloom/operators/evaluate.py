@@ -5,7 +5,8 @@ Exact ROC AUC is computed as a DataFrame job, per group if asked:
 1. count positives and negatives per distinct score (partial aggregation, so a
    score shared by a huge share of rows collapses map-side);
 2. cut the distinct scores into ranges at approximate quantiles, so every
-   range holds a similar number of distinct scores;
+   range holds a similar number of distinct scores (about a million each,
+   one range for small inputs);
 3. per range, total the negatives; a running sum over the (few) ranges gives
    each range the negatives below it;
 4. within each range, a running sum in score order gives the negatives below
@@ -26,7 +27,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.tuning import ParamGridBuilder
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 from pyspark.util import inheritable_thread_target
@@ -34,10 +35,18 @@ from pyspark.util import inheritable_thread_target
 from fitloom.sources.workspace import shared_dir
 
 
-def _range_count(spark: SparkSession, ranges: int | None) -> int:
+# Distinct scores one range (one sorted window partition) should hold.
+SCORES_PER_RANGE = 1_000_000
+
+
+def _range_count(counts: DataFrame, ranges: int | None) -> int:
+    """Ranges for the sweep: as asked, else enough for about a million
+    distinct scores each, at most one per shuffle partition."""
     if ranges:
         return max(1, ranges)
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    limit = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    distinct_scores = counts.count()
+    return max(1, min(limit, math.ceil(distinct_scores / SCORES_PER_RANGE)))
 
 
 def roc_auc_table(
@@ -72,7 +81,7 @@ def roc_auc_table(
     # Cut lineage: the counts feed both the quantile pass and the sweep.
     counts = counts.checkpoint(eager=True)
 
-    n = _range_count(spark, ranges)
+    n = _range_count(counts, ranges)
     probs = [i / n for i in range(1, n)]
     bounds = counts.approxQuantile("_score", probs, 1.0 / (4 * n)) if probs else []
     inner = sorted({b for b in bounds if b is not None and math.isfinite(b)})

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from fitloom.functions.checks import all_present, null_names
 from fitloom.operators.encode import FeatureSpec, label_indexer, slot_names
@@ -81,9 +82,14 @@ def fit_deposit(df: DataFrame, estimator=None, unseen: str = "keep") -> DepositF
     train, test = hash_split(rows, "id", 0.7)
     spec = deposit_spec(unseen)
     encoder = spec.pipeline().fit(train)
-    encoded = encoder.transform(train)
-    est = estimator if estimator is not None else quick_logistic(vector_width(encoded))
-    model = PipelineModel(stages=list(encoder.stages) + [est.fit(encoded)])
+    # The solvers pass over the encoded rows once per iteration; keep them
+    # for the fit and release them after.
+    encoded = encoder.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        est = estimator if estimator is not None else quick_logistic(vector_width(encoded))
+        model = PipelineModel(stages=list(encoder.stages) + [est.fit(encoded)])
+    finally:
+        encoded.unpersist()
     return DepositFit(model, spec, train, test)
 
 
