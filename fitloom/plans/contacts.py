@@ -38,6 +38,7 @@ from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_table, table_path
 from fitloom.sources.workspace import scratch_path
 
+# The text columns of a contact export, in schema order.
 TEXT_COLUMNS = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "poutcome", "deposit"]
 # Columns the numeric default model needs, in the order of its SQL null check.
 DEFAULT_REQUIRED = ["default", "age", "duration", "pdays", "previous", "campaign", "balance", "day"]
@@ -45,7 +46,9 @@ DEFAULT_REQUIRED = ["default", "age", "duration", "pdays", "previous", "campaign
 DEFAULT_VECTOR_FIELDS = ["age", "duration", "pdays", "previous", "campaign", "balance", "day"]
 # Columns a labelled contact must have to be usable for modelling.
 QUARANTINE_REQUIRED = ["deposit", "default", "age", "balance", "day", "duration", "campaign", "pdays", "previous"]
+# Categorical columns of the one-hot report, in schema order.
 ONE_HOT_COLUMNS = ["job", "marital", "education", "housing", "loan", "contact", "poutcome"]
+# Categorical columns indexed with a training vocabulary in the unseen-value report.
 UNSEEN_KEEP_COLUMNS = ["job", "education", "poutcome"]
 
 
@@ -510,6 +513,7 @@ FROM (SELECT *, count(*) OVER (PARTITION BY c, nf) AS shared FROM g) WHERE share
 
 # --- drift between labelled contacts and leads awaiting scoring --------------------
 
+# Text columns shared by contacts and leads (leads have no deposit answer).
 DRIFT_COLUMNS = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "poutcome"]
 
 

@@ -45,6 +45,8 @@ from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, BANK_LEADS_SCHEMA, read
 from fitloom.sources.workspace import scratch_path
 
 LABEL_SOURCE = "deposit"
+# Not model inputs: the row key, and the contact channel, call date and
+# default flag, which the deposit model leaves out.
 NOT_INPUTS = ["id", "contact", "day", "month", "default"]
 
 

@@ -27,6 +27,7 @@ from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import SHOP_CUSTOMERS_SCHEMA, read_table, table_path
 from fitloom.sources.workspace import scratch_path
 
+# The four usage figures, in slot order, and the spend label.
 FEATURES = ["avg_session_length", "time_on_app", "time_on_website", "length_of_membership"]
 LABEL = "yearly_amount_spent"
 TRAIN_SHARE = 0.75

@@ -37,6 +37,7 @@ BANK_CONTACTS_SCHEMA = T.StructType(
 # Contacts of a newer campaign whose outcome is not known yet: no `deposit`.
 BANK_LEADS_SCHEMA = T.StructType([f for f in BANK_CONTACTS_SCHEMA.fields if f.name != "deposit"])
 
+# Model inputs of the card table, in slot order: v1 .. v28, then amount.
 CARD_FEATURES = [f"v{i}" for i in range(1, 29)] + ["amount"]
 
 # Card payments in arrival order with a rare fraud label `class`.
