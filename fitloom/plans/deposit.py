@@ -105,7 +105,7 @@ def contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
 @dataclass
 class DepositRun:
     predictions: DataFrame
-    training_accuracy: float
+    training_accuracy: float | None
 
 
 def run_deposit_logistic(spark: SparkSession, input_path: str, target: str) -> DepositRun:
@@ -118,7 +118,7 @@ def run_deposit_logistic(spark: SparkSession, input_path: str, target: str) -> D
     scored = fit.scored(fit.test).select("id", "label", "features", "probability", "prediction")
     write_table(scored, target)
     accuracy = fit.scored(fit.train).agg(accuracy_expr("label", "prediction")).first()[0]
-    return DepositRun(read_back(spark, target), float(accuracy))
+    return DepositRun(read_back(spark, target), None if accuracy is None else float(accuracy))
 
 
 def deposit_logistic_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
