@@ -13,7 +13,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -39,6 +39,7 @@ from fitloom.operators.models import (
     vector_width,
 )
 from fitloom.operators.prepare import column_roles, distinct_rows, materialize
+from fitloom.operators.rank import ordered_index
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, BANK_LEADS_SCHEMA, read_table, table_path
@@ -294,3 +295,48 @@ def lead_deposit_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
         scratch_path(spark, "lead-left-out"),
     )
     return run.scores
+
+
+# --- campaign lift ---------------------------------------------------------------------
+
+DECILES = 10
+
+
+def deposit_lift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Campaign lift of the quick logistic model on the holdout.
+
+    Holdout contacts are ordered by predicted subscription probability,
+    highest first (ties by id), and cut into ten equal-count deciles
+    (decile 1 = most likely). Per decile: n_rows, n_subscribed (label 1),
+    response_rate, lift = response_rate / overall rate, and cum_capture =
+    share of all subscribers found in this and the better deciles. The global
+    order comes from a range-partitioned numbering, so no task sorts the
+    whole holdout.
+    """
+    fit = fit_deposit(contacts(spark, tables_dir))
+    scored = fit.scored(fit.test).select("id", "label", class_one_probability().alias("p1"))
+    ranked = ordered_index(scored, [], [F.col("p1").desc(), F.col("id").asc()], "_rank")
+    totals = scored.agg(F.count(F.lit(1)).alias("_n"), F.sum("label").alias("_pos")).first()
+    n, positives = int(totals["_n"]), float(totals["_pos"] or 0.0)
+    if n == 0:
+        return spark.createDataFrame([], LIFT_SCHEMA)
+    decile = (F.floor(F.col("_rank") * DECILES / F.lit(n)) + 1).cast("int")
+    per = ranked.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).cast("long").alias("n_rows"), F.sum("label").cast("long").alias("n_subscribed")
+    )
+    overall = positives / n
+    better = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, 0)
+    rate = F.col("n_subscribed") / F.col("n_rows")
+    return per.select(
+        "decile",
+        "n_rows",
+        "n_subscribed",
+        rate.alias("response_rate"),
+        (rate / F.lit(overall) if overall > 0 else F.lit(None).cast("double")).alias("lift"),
+        (F.sum("n_subscribed").over(better) / F.lit(positives) if positives > 0 else F.lit(None).cast("double")).alias(
+            "cum_capture"
+        ),
+    )
+
+
+LIFT_SCHEMA = "decile int, n_rows bigint, n_subscribed bigint, response_rate double, lift double, cum_capture double"

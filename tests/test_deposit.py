@@ -86,3 +86,21 @@ def test_quick_model_is_close_to_maximum_likelihood(spark, tables_dir):
     b = {r.id: r.probability[1] for r in full.scored(full.test).select("id", "probability").collect()}
     assert a.keys() == b.keys()
     assert max(abs(a[k] - b[k]) for k in a) <= 0.05
+
+
+def test_lift_table_matches_sorted_holdout(spark, tables_dir):
+    out = sorted(deposit.deposit_lift_by_decile(spark, tables_dir).collect(), key=lambda r: r.decile)
+    fit = deposit.fit_deposit(deposit.contacts(spark, tables_dir))
+    rows = fit.scored(fit.test).select("id", "label", vector_to_array("probability")[1].alias("p")).collect()
+    rows.sort(key=lambda r: (-r.p, r.id))
+    n = len(rows)
+    want = {}
+    for i, r in enumerate(rows):
+        d = i * 10 // n + 1
+        want.setdefault(d, [0, 0])
+        want[d][0] += 1
+        want[d][1] += int(r.label)
+    assert [r.decile for r in out] == sorted(want)
+    assert [(r.n_rows, r.n_subscribed) for r in out] == [tuple(want[d]) for d in sorted(want)]
+    assert out[-1].cum_capture == pytest.approx(1.0)
+    assert out[0].lift >= 1.0
