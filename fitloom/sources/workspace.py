@@ -18,7 +18,7 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 def _is_local(spark: SparkSession) -> bool:
     master = spark.sparkContext.master or ""
-    return master.startswith("local")
+    return master == "local" or master.startswith("local[")
 
 
 def shared_dir(spark: SparkSession) -> str:
