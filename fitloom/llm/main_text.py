@@ -47,11 +47,12 @@ _CLOSES_P = BLOCKS - {"body", "html"}
 class Element:
     """An element with text: blocks of text and elements, in page order."""
 
-    __slots__ = ("tag", "parts", "skipped", "article", "linked", "chars")
+    __slots__ = ("tag", "parts", "skipped", "article", "holds_article", "linked", "chars")
 
     def __init__(self, tag: str, skipped: bool, article: bool):
         self.tag, self.skipped, self.article = tag, skipped, article
         self.parts: list[str | Element] = []
+        self.holds_article = False
         self.linked = self.chars = 0
 
     def hash(self, found: list[tuple[Element, int]]) -> bytes:
@@ -64,6 +65,7 @@ class Element:
                 state.update(b"\1" + part.hash(found))
                 self.linked += part.linked
                 self.chars += part.chars
+                self.holds_article |= part.holds_article or part.tag in ("article", "main")
         digest = state.digest()
         if self.chars:
             found.append((self, int.from_bytes(digest, "little", signed=True)))
@@ -133,17 +135,19 @@ class Page(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def subtrees(html: str) -> tuple[Element, list[tuple[Element, int]]]:
-    """The page's tree and the hash of every element that may be a template."""
+def subtrees(html: str) -> tuple[Element, list[tuple[Element, int]], int]:
+    """The page's tree, the hash of every element that may be a template, and
+    the hash of the whole page. An element with an article inside is none."""
     root, found = Page(html).root, []
-    root.hash(found)
-    return root, [(e, h) for e, h in found if e is not root and (not e.article or 2 * e.linked > e.chars)]
+    page = int.from_bytes(root.hash(found), "little", signed=True)
+    outside = [(e, h) for e, h in found if e is not root and not e.holds_article]
+    return root, [(e, h) for e, h in outside if not e.article or 2 * e.linked > e.chars], page
 
 
 def main_text(html: str, templates: set[int]) -> str:
     """Text blocks of the page without skipped elements and templates, two line
     ends between blocks. A page with an article has no text outside of it."""
-    root, found = subtrees(html)
+    root, found, _ = subtrees(html)
     for element, digest in found:
         element.skipped = element.skipped or digest in templates
     texts: list[tuple[bool, str]] = []
@@ -162,18 +166,21 @@ def main_text(html: str, templates: set[int]) -> str:
 
 def site_templates(pages: DataFrame, share: float, least: int) -> DataFrame:
     """Per host: hashes of the subtrees that at least `share` of its pages
-    have, and `least` pages. A page has so many elements, so a host has that
-    number divided by `share` at most."""
+    have, and `least` pages; pages that are copies count once. A page has so
+    many elements, so a host has that number divided by `share` at most."""
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "html"):
-            own = [{0, *(h for _, h in subtrees(html)[1])} for html in block.column("html").to_pylist()]
-            hosts = [host for host, found in zip(block.column("host").to_pylist(), own) for _ in found]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hosts, pa.string()), pa.array([h for found in own for h in found], pa.int64())], names=["host", "subtree"]
-            )
-
-    counts = pages.where("host is not null").select("host", "html").mapInArrow(hashes, "host string, subtree long")
+            rows = []
+            for host, html in zip(block.column("host").to_pylist(), block.column("html").to_pylist()):
+                _, found, page = subtrees(html)
+                rows += [(host, page, h) for h in {0, *(h for _, h in found)}]
+            columns = list(zip(*rows)) or [(), (), ()]
+            kinds = (pa.string(), pa.int64(), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=["host", "page", "subtree"])
+
+    counts = pages.where("host is not null").select("host", "html").mapInArrow(hashes, "host string, page long, subtree long")
+    counts = counts.distinct()
     counts = counts.groupBy("host", "subtree").agg(F.count("*").alias("n"))
     all_pages = counts.where("subtree = 0").select("host", F.col("n").alias("pages"))  # every page has the hash 0
     often = (F.col("n") >= share * F.col("pages")) & (F.col("n") >= least) & (F.col("subtree") != 0)
