@@ -97,8 +97,9 @@ def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
         return by_bucket(owner[order], key, number[order].astype(np.uint32))
 
     def by_bucket(owner: np.ndarray, key: np.ndarray, number: np.ndarray) -> pa.Table:
-        """Rows for the classes' own buckets; `owner` is ascending."""
-        bucket = owner >> (64 - bits)
+        """Rows for the classes' own buckets, of which there are fewer: every
+        bucket of shingles sends to each. `owner` is ascending."""
+        bucket = owner >> (64 - max(3, bits - 3))
         present, first = np.unique(bucket, return_index=True)
         ends = np.append(first, len(owner))
         cut = [[x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])] for x in (owner, key, number)]
