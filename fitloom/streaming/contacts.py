@@ -23,20 +23,23 @@ CORRUPT = "_corrupt_record"
 
 
 def landing_contacts(spark: SparkSession, landing_dir: str, schema: T.StructType = BANK_CONTACTS_SCHEMA) -> DataFrame:
-    """Parsed contact lines with the raw text of malformed ones and the file name."""
+    """Parsed contact lines with their raw text and file name; CORRUPT is null
+    where a line fits the schema. Each file's header line is left out."""
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    stream = (
-        spark.readStream.schema(with_corrupt)
-        .option("header", "true")
-        .option("multiLine", "true")
-        .option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .csv(landing_dir)
+    options = {
+        "escape": '"',
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "PERMISSIVE",
+        "columnNameOfCorruptRecord": CORRUPT,
+    }
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in with_corrupt.fields)
+    header = ",".join(f.name for f in schema.fields)
+    lines = spark.readStream.text(landing_dir).where((F.col("value") != header) & (F.col("value") != ""))
+    parsed = F.from_csv("value", fields, options).alias("row")
+    return lines.select(parsed, F.col("value").alias("raw_text"), F.col("_metadata.file_path").alias("file_name")).select(
+        "row.*", "raw_text", "file_name"
     )
-    return stream.withColumn("file_name", F.col("_metadata.file_path"))
 
 
 def _valid(schema: T.StructType) -> F.Column:
@@ -59,8 +62,7 @@ def ingest_contacts(
         valid.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/valid"),
         target,
     )
-    raw = F.coalesce(F.col(CORRUPT), F.to_csv(F.struct(*[F.col(c) for c in cols])))
-    bad = parsed.where(~_valid(schema)).select("file_name", raw.alias("raw_text"))
+    bad = parsed.where(~_valid(schema)).select("file_name", "raw_text")
     run_until_caught_up(
         bad.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{checkpoint}/quarantine"),
         quarantine_target,

@@ -35,6 +35,14 @@ def test_redeliveries_dropped_late_rows_kept_and_restart_is_exact(spark, scratch
     assert ids == [1, 2, 3, 4]
 
 
+def test_no_transaction_is_too_late(spark, scratch):
+    landing, target, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "ckpt"))
+    for rows in ([_txn(1, 2000)], [_txn(2, 1), _txn(2, 1)], [_txn(1, 2000), _txn(3, 1999)]):
+        _land(spark, rows, landing)
+    ingest_transactions(spark, landing, target, ckpt, files_per_batch=1)
+    assert sorted(r.txn_id for r in spark.read.parquet(target).collect()) == [1, 2, 3]
+
+
 def test_contact_files_with_malformed_lines(spark, scratch):
     landing, target, bad, ckpt = (os.path.join(scratch, n) for n in ("in", "out", "bad", "ckpt"))
     os.makedirs(landing)
@@ -49,4 +57,5 @@ def test_contact_files_with_malformed_lines(spark, scratch):
     assert out.count() == 1 and out.first().id == 1000000000001
     quarantined = spark.read.parquet(bad)
     assert quarantined.count() == 3
+    assert {r.raw_text for r in quarantined.collect()} == set(lines[3:])
     assert quarantined.where(F.col("file_name").endswith("part-1.csv")).count() == 3
