@@ -43,6 +43,12 @@ def stacked_values(df: DataFrame, cols: list[str], keep: list[str] = ()) -> Data
     return df.select(*keep, F.explode(entries).alias("_e")).select(*keep, "_e.column_name", "_e.value")
 
 
+def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows ``n`` per column and distinct non-null value."""
+    values = stacked_values(df, cols).where(F.col("value").isNotNull())
+    return values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+
+
 def category_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
     """Each column's distinct non-null values with their row count ``n`` and
     ``category_index`` (0-based rank by n descending, ties by value ascending).
@@ -51,13 +57,8 @@ def category_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
     map-side; ranking runs over distinct values, range-partitioned so a
     column with very many values is spread over many tasks.
     """
-    counts = (
-        stacked_values(df, cols)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    return ordered_index(counts, ["column_name"], [F.col("n").desc(), F.col("value").asc()], "category_index")
+    ranked = ordered_index(value_counts(df, cols), ["column_name"], [F.col("n").desc(), F.col("value").asc()], "category_index")
+    return ranked.withColumn("category_index", F.col("category_index").cast("int"))
 
 
 def label_indexer(label: str, output: str = "label") -> StringIndexer:

@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -41,12 +42,8 @@ SCORES_PER_RANGE = 1_000_000
 
 def _range_count(counts: DataFrame, ranges: int | None) -> int:
     """Ranges for the sweep: as asked, else enough for about a million
-    distinct scores each, at most one per shuffle partition."""
-    if ranges:
-        return max(1, ranges)
-    limit = max(1, int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    distinct_scores = counts.count()
-    return max(1, min(limit, math.ceil(distinct_scores / SCORES_PER_RANGE)))
+    distinct scores each."""
+    return max(1, ranges or math.ceil(counts.count() / SCORES_PER_RANGE))
 
 
 def roc_auc_table(
@@ -140,17 +137,16 @@ def regression_metrics(
     df: DataFrame, label: str, prediction: str, by: list[str] = ()
 ) -> DataFrame:
     """n_rows, rmse, mae and r2 (1 - SSR / squared deviations from the group
-    mean) per group, in one aggregation using running sums."""
+    mean) per group, in one aggregation."""
     res = F.col(label) - F.col(prediction)
     agg = df.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(res * res).alias("_ssr"),
         F.sum(F.abs(res)).alias("_sar"),
-        F.sum(F.col(label)).alias("_sy"),
-        F.sum(F.col(label) * F.col(label)).alias("_syy"),
+        F.var_pop(label).alias("_variance"),
     )
     n = F.col("n_rows").cast("double")
-    sst = F.col("_syy") - F.col("_sy") * F.col("_sy") / n
+    sst = F.col("_variance") * n
     return agg.select(
         *by,
         F.col("n_rows").cast("long").alias("n_rows"),
@@ -211,7 +207,6 @@ def cross_validate(
     spark = data.sparkSession
     evaluator = BinaryClassificationEvaluator(labelCol=label, metricName="areaUnderROC", numBins=0)
     totals = [0.0] * len(grid)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
     pool = ThreadPool(processes=max(1, min(parallelism, len(grid))))
     try:
         for k in range(folds):
@@ -223,14 +218,18 @@ def cross_validate(
             train = train.persist(StorageLevel.MEMORY_AND_DISK)
             valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
 
-            def score(i: int, train=train, valid=valid) -> tuple[int, float]:
+            def score(i: int, train=train, valid=valid) -> float:
                 model = estimator.fit(train, grid[i])
-                return i, float(evaluator.evaluate(model.transform(valid, grid[i])))
-
-            for i, auc in pool.imap_unordered(inheritable_thread_target(score), range(len(grid))):
-                totals[i] += auc
-            train.unpersist()
-            valid.unpersist()
+                return float(evaluator.evaluate(model.transform(valid, grid[i])))
+
+            # Each search thread needs local properties of its own.
+            tasks = [inheritable_thread_target(spark)(partial(score, i)) for i in range(len(grid))]
+            try:
+                for i, auc in enumerate(pool.imap(lambda task: task(), tasks)):
+                    totals[i] += auc
+            finally:
+                train.unpersist()
+                valid.unpersist()
         metrics = [t / folds for t in totals]
         best = max(range(len(metrics)), key=lambda i: (metrics[i], -i))
         if features is None:
@@ -241,7 +240,6 @@ def cross_validate(
             best_model = PipelineModel(stages=list(encoder.stages) + [fitted])
     finally:
         pool.close()
-        data.unpersist()
     rows = [(i, *[pm[p] for p in param_order], m, i == best) for i, (pm, m) in enumerate(zip(grid, metrics))]
     cols = (
         "candidate int, reg_param double, fit_intercept boolean, elastic_net_param double, "

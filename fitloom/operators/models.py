@@ -3,10 +3,11 @@
 * Least squares: ordinary least squares with an intercept, solved from the
   normal equations. The Gram matrix is a d x d aggregate combined across
   partitions, so the data is read once whatever its size.
-* Logistic regression: ``quick`` fits without penalty in at most 10
-  iterations, by iteratively reweighted least squares (Newton steps, which
-  reach the maximum-likelihood fit in a handful of iterations) when the
-  vector is narrow enough, else by L-BFGS (``capped``); ``ridge`` minimises
+* Logistic regression: ``quick`` fits in at most 10 iterations by iteratively
+  reweighted least squares (Newton steps, which reach the maximum-likelihood
+  fit in a handful of iterations), with a penalty that is only there to keep
+  a level seen in one class from running away; ``capped`` takes at most 10
+  L-BFGS steps; ``ridge`` minimises
   mean log-loss + 0.0005 * sum((w_j * sd_j)^2) with the intercept free,
   which has one optimum, so it is run to convergence.
 * Random forest: 10 trees, depth 5, 32 bins, Gini, bootstrap samples and
@@ -43,16 +44,18 @@ def capped_logistic(features: str = "features", label: str = "label", max_iter:
     return LogisticRegression(featuresCol=features, labelCol=label, maxIter=max_iter, family="binomial")
 
 
-# Widest feature vector the reweighted-least-squares solver accepts.
-NEWTON_MAX_FEATURES = 4096
 NEWTON_P1 = "_p1"
+# Too small to move a probability that data determine; without it the solution
+# depends on the order of rows where a category level occurs in one class only.
+STABILISER = 1e-8
 
 
-def newton_logistic(features: str = "features", label: str = "label", max_iter: int = 10) -> GeneralizedLinearRegression:
-    """Unpenalised logistic regression by iteratively reweighted least squares.
+def quick_logistic(features: str = "features", label: str = "label", max_iter: int = 10) -> GeneralizedLinearRegression:
+    """Logistic regression by iteratively reweighted least squares.
 
     Each iteration aggregates a d x d weighted Gram matrix across partitions
-    (one pass over the data) and solves it on the driver, so d is bounded.
+    (one pass over the data) and solves it on the driver; Spark refuses vectors
+    of more than 4096 slots.
     The class-1 probability lands in ``_p1``; see :func:`class_columns`.
     """
     return GeneralizedLinearRegression(
@@ -61,21 +64,13 @@ def newton_logistic(features: str = "features", label: str = "label", max_iter:
         family="binomial",
         link="logit",
         fitIntercept=True,
-        regParam=0.0,
+        regParam=STABILISER,
         maxIter=max_iter,
         tol=1e-10,
         predictionCol=NEWTON_P1,
     )
 
 
-def quick_logistic(n_features: int, features: str = "features", label: str = "label", max_iter: int = 10):
-    """At most `max_iter` unpenalised iterations: Newton steps when the vector
-    has at most 4096 slots, L-BFGS otherwise."""
-    if n_features <= NEWTON_MAX_FEATURES:
-        return newton_logistic(features, label, max_iter)
-    return capped_logistic(features, label, max_iter)
-
-
 def class_columns(df: DataFrame) -> DataFrame:
     """Give a Newton fit's output the classifier columns: ``probability``
     vector [1 - p, p] and ``prediction`` (1 when p > 0.5, ties to 0)."""
@@ -89,14 +84,6 @@ def class_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def vector_width(df: DataFrame, col: str = "features") -> int:
-    """Number of slots of an assembled vector column, from its metadata."""
-    meta = df.schema[col].metadata.get("ml_attr", {})
-    if "num_attrs" in meta:
-        return int(meta["num_attrs"])
-    return sum(len(v) for v in meta.get("attrs", {}).values())
-
-
 def ridge_logistic(
     features: str = "features", label: str = "label", max_iter: int = 400, tol: float = 1e-10
 ) -> LogisticRegression:

@@ -49,38 +49,19 @@ def _sketchable(df: DataFrame, c: str) -> F.Column:
     return F.col(c) if kind in ("int", "bigint", "string", "binary") else F.col(c).cast("string")
 
 
-def estimated_distinct_counts(
-    df: DataFrame, threshold: int = 1000, lg_k: int = 14, exact_up_to: int = 100
-) -> DataFrame:
+def estimated_distinct_counts(df: DataFrame, threshold: int = 1000, lg_k: int = 14) -> DataFrame:
     """column_name, approx_distinct, high_cardinality (approx_distinct > threshold).
 
-    One pass builds a HyperLogLog sketch per column (2^lg_k buckets, relative
-    standard error about 1.04 / 2^(lg_k/2), under 1% at the default); sketches
-    merge across partitions, so the cost is a scan plus a few kilobytes per
-    column. Columns estimated at no more than twice `exact_up_to` values are
-    then counted exactly, which is cheap because their (column, value) pairs
-    collapse map-side to a handful per partition.
+    One pass builds a Theta sketch per column. It keeps up to 2^lg_k hashed
+    values, so smaller columns are counted exactly and larger ones within about
+    1 / 2^(lg_k/2), under 1% at the default. Sketches merge across partitions:
+    a scan plus a few kilobytes per column, whatever the column holds.
     """
-    cols = df.columns
-    sketches = [
-        F.hll_sketch_estimate(F.hll_sketch_agg(_sketchable(df, c), lg_k)).alias(f"_a{i}") for i, c in enumerate(cols)
-    ]
-    estimates = df.agg(*sketches).first()
-    approx = {c: int(estimates[f"_a{i}"] or 0) for i, c in enumerate(cols)}
-    small = [c for c in cols if approx[c] <= 2 * exact_up_to]
-    spark = df.sparkSession
-    rows = [(c, approx[c]) for c in cols]
-    table = spark.createDataFrame(rows, "column_name string, approx_distinct bigint")
-    if small:
-        exact = distinct_counts(df.select(*small)).withColumnRenamed("n_distinct", "_exact")
-        table = table.join(exact, "column_name", "left").select(
-            "column_name", F.coalesce(F.col("_exact"), F.col("approx_distinct")).alias("approx_distinct")
-        )
-    return table.select(
-        "column_name",
-        F.col("approx_distinct").cast("long").alias("approx_distinct"),
-        (F.col("approx_distinct") > F.lit(threshold)).alias("high_cardinality"),
-    )
+    counts = [F.theta_sketch_estimate(F.theta_sketch_agg(_sketchable(df, c), lg_k)) for c in df.columns]
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_a{i}").alias("n")) for i, c in enumerate(df.columns)]
+    estimates = df.agg(*[c.alias(f"_a{i}") for i, c in enumerate(counts)]).select(F.explode(F.array(*entries)).alias("_e"))
+    n = F.coalesce(F.col("_e.n"), F.lit(0)).cast("long")
+    return estimates.select("_e.column_name", n.alias("approx_distinct"), (n > threshold).alias("high_cardinality"))
 
 
 def normal_form(value) -> F.Column:
@@ -146,5 +127,5 @@ def value_balance(df: DataFrame, cols: list[str], name_col: str = "label_column"
         "value",
         F.col("n").cast("long").alias("n"),
         F.when(F.col("value").isNotNull(), F.col("n") / F.col("_labelled")).alias("share"),
-        F.when(F.col("value").isNotNull(), F.col("_index")).alias("label_index"),
+        F.when(F.col("value").isNotNull(), F.col("_index").cast("int")).alias("label_index"),
     )

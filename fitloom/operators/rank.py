@@ -47,7 +47,7 @@ def ordered_index(df: DataFrame, by: list[str], order: list[Column], name: str =
     )
     cond = [ranged[c].eqNullSafe(offsets[f"_g{i}"]) for i, c in enumerate(by)] + [ranged["_part"] == offsets["_p"]]
     joined = ranged.join(offsets, on=cond)
-    position = (F.col("_before") + F.col("_seq") - F.col("_first")).cast("int")
+    position = (F.col("_before") + F.col("_seq") - F.col("_first")).cast("long")
     return joined.withColumn(name, position).drop(
         "_part", "_seq", "_p", "_first", "_before", *[f"_g{i}" for i in range(len(by))]
     )

@@ -31,7 +31,7 @@ from fitloom.operators.models import (
 from fitloom.operators.prepare import cast_columns, materialize, one_per_key
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
-from fitloom.sources.tables import CARD_FEATURES, CARD_TRANSACTIONS_SCHEMA, read_table, table_path
+from fitloom.sources.tables import CARD_FEATURES, CARD_TRANSACTIONS_SCHEMA, read_input, read_table, table_path
 from fitloom.sources.workspace import scratch_path
 
 SECONDS_PER_DAY = 86400
@@ -253,7 +253,7 @@ def card_out_of_time_validation(spark: SparkSession, tables_dir: str) -> DataFra
 def run_fraud_scoring(spark: SparkSession, input_path: str, target: str) -> DataFrame:
     """Entry point: fit the ridge model on all labelled transactions, score
     those still unlabelled and write the scores to `target` (fails if it exists)."""
-    df = one_per_key(spark.read.schema(CARD_TRANSACTIONS_SCHEMA).parquet(input_path), ["txn_id"])
+    df = one_per_key(read_input(spark, input_path, CARD_TRANSACTIONS_SCHEMA), ["txn_id"])
     model = fit_ridge(model_rows(df))
     pending = with_vectors(df.where(valid_inputs() & F.col("class").isNull()))
     scored = _scored(model, pending).select(
@@ -275,7 +275,7 @@ def card_training_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training ROC AUC of the unpenalised model (at most 10 iterations) on
     32-bit inputs."""
     rows = model_rows(transactions(spark, tables_dir), float32=True)
-    scored = _scored(quick_logistic(len(CARD_FEATURES)).fit(rows), rows)
+    scored = _scored(quick_logistic().fit(rows), rows)
     return roc_auc_table(scored, "fraud_probability", "label").select("n_rows", "n_positive", "auc")
 
 
@@ -297,7 +297,7 @@ def tune_card_logistic(df: DataFrame) -> CardTuning:
 def run_card_tuning(spark: SparkSession, input_path: str, target: str) -> CardTuning:
     """Entry point: two-fold search over the twelve candidates on 32-bit
     inputs, best candidate refitted on all rows, candidates written to `target`."""
-    df = one_per_key(spark.read.schema(CARD_TRANSACTIONS_SCHEMA).parquet(input_path), ["txn_id"])
+    df = one_per_key(read_input(spark, input_path, CARD_TRANSACTIONS_SCHEMA), ["txn_id"])
     tuning = tune_card_logistic(df)
     write_table(tuning.candidates, target)
     return CardTuning(tuning.result, read_back(spark, target))

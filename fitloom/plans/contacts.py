@@ -11,18 +11,17 @@ from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from fitloom.functions.checks import all_present, null_names
 from fitloom.functions.hashing import key_bucket
 from fitloom.operators import profile
 from fitloom.operators.encode import (
     FeatureSpec,
-    category_indexer,
     category_vocabulary,
     dense_features,
     label_indexer,
-    slot_table_rows,
+    stacked_values,
+    value_counts,
 )
 from fitloom.operators.models import array_col
 from fitloom.operators.prepare import (
@@ -35,7 +34,7 @@ from fitloom.operators.prepare import (
 )
 from fitloom.operators.split import random_split_label, split_label
 from fitloom.sources.sinks import read_back, write_table
-from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_table, table_path
+from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_input, read_table, table_path
 from fitloom.sources.workspace import scratch_path
 
 # The text columns of a contact export, in schema order.
@@ -101,9 +100,9 @@ def contacts_category_vocabulary(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _label_index(df: DataFrame, label: str) -> DataFrame:
-    rows = distinct_rows(df).where(F.col(label).isNotNull())
-    model = label_indexer(label, "label").fit(rows)
-    return model.transform(rows).select("id", label, F.col("label").cast("double").alias("label"))
+    rows = distinct_rows(df).where(F.col(label).isNotNull()).select("id", label)
+    classes = category_vocabulary(rows, [label]).select(F.col("value").alias(label), F.col("category_index").cast("double").alias("label"))
+    return rows.join(classes, label).select("id", label, "label")
 
 
 LABEL_INDEX_SQL = """
@@ -177,27 +176,47 @@ def contact_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_contact_feature_table(spark: SparkSession, input_path: str, target: str) -> DataFrame:
     """Entry point: read contacts (declared schema) from `input_path`, build the
     feature table and write it to `target` (fails if it exists)."""
-    df = spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(input_path)
+    df = read_input(spark, input_path, BANK_CONTACTS_SCHEMA)
     write_table(contact_feature_table_from(df), target)
     return read_back(spark, target)
 
 
+def _feature_slots(df: DataFrame) -> DataFrame:
+    """Slot numbers of the feature vector: categories by column and vocabulary
+    order, then one slot per numeric column."""
+    spec = contact_feature_spec()
+    words = category_vocabulary(df, spec.categorical)
+    columns = df.sparkSession.createDataFrame([(i, c) for i, c in enumerate(spec.features)], "position int, column_name string")
+    widths = columns.join(words.groupBy("column_name").agg(F.count("*").alias("levels")), "column_name", "left")
+    levels = F.when(F.col("position") < len(spec.categorical), F.coalesce("levels", F.lit(0))).otherwise(1)
+    before = Window.orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    first = widths.select("position", "column_name", F.coalesce(F.sum(levels).over(before), F.lit(0)).alias("first"))
+    named = first.where(F.col("position") < len(spec.categorical)).join(words, "column_name").select(
+        (F.col("first") + F.col("category_index")).cast("int").alias("slot"), "column_name", "value"
+    )
+    return named.union(
+        first.where(F.col("position") >= len(spec.categorical)).select(F.col("first").cast("int"), "column_name", F.lit(None).cast("string"))
+    )
+
+
 def contact_feature_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name of every slot of the contact feature vector."""
-    spec, model, _ = _contact_features(contacts(spark, tables_dir))
-    return spark.createDataFrame(
-        slot_table_rows(spec, model), "slot int, source_column string, value string, slot_name string"
-    )
+    slots = _feature_slots(distinct_rows(contacts(spark, tables_dir).drop("month")))
+    return slots.select("slot", F.col("column_name").alias("source_column"), "value", F.concat_ws("_", "column_name", "value").alias("slot_name"))
 
 
 def contact_feature_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature vectors as (id, slot, value) rows for non-zero entries."""
-    spec, model, usable = _contact_features(contacts(spark, tables_dir))
-    out = model.transform(usable).select("id", array_col("features"))
-    return (
-        out.select("id", F.posexplode("features").alias("slot", "value"))
-        .where(F.col("value") != 0.0)
-        .select("id", F.col("slot").cast("int"), "value")
+    """The feature vectors as (id, slot, value) rows for non-zero entries, made
+    from the entries themselves; no vector is ever as wide as the vocabulary."""
+    spec = contact_feature_spec()
+    rows = distinct_rows(contacts(spark, tables_dir).drop("month"))
+    slots = _feature_slots(rows)
+    usable = rows.where(all_present(spec.numeric))
+    levels = stacked_values(usable, spec.categorical, keep=["id"]).where("value is not null")
+    numbers = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("number")) for c in spec.numeric])
+    numbers = usable.select("id", F.inline(numbers)).where("number <> 0")
+    return levels.join(slots, ["column_name", "value"]).select("id", "slot", F.lit(1.0).alias("value")).union(
+        numbers.join(slots.where("value is null"), "column_name").select("id", "slot", "number")
     )
 
 
@@ -235,16 +254,11 @@ def contacts_unseen_category_keep(spark: SparkSession, tables_dir: str) -> DataF
     rows = distinct_rows(contacts(spark, tables_dir))
     bucket = key_bucket("id")
     train, test = rows.where(bucket < 7000), rows.where(bucket >= 7000)
-    outs = [f"_ix{i}" for i in range(len(cols))]
-    model = category_indexer(cols, outs, unseen="keep").fit(train)
-    indexed = model.transform(test)
-    entries = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.col(o).cast("int").alias("category_index"))
-            for c, o in zip(cols, outs)
-        ]
-    )
-    return indexed.select("id", F.explode(entries).alias("_e")).select("id", "_e.*")
+    words = category_vocabulary(train, cols).select("column_name", "value", "category_index")
+    extra = words.groupBy("column_name").agg(F.count("*").alias("unseen"))
+    entries = stacked_values(test, cols, keep=["id"]).join(words, ["column_name", "value"], "left").join(extra, "column_name", "left")
+    index = F.coalesce("category_index", "unseen", F.lit(0)).cast("int")
+    return entries.select("id", "column_name", "value", index.alias("category_index"))
 
 
 # --- filters, quarantine, roles, preview, repeats -----------------------------
@@ -280,15 +294,10 @@ def quarantine_flags(df: DataFrame, required: list[str] = QUARANTINE_REQUIRED) -
 def run_null_quarantine(spark: SparkSession, input_path: str, clean_target: str, quarantine_target: str) -> DataFrame:
     """Entry point: write usable contacts to `clean_target` and the rest, with
     the names of their missing columns, to `quarantine_target`; returns the
-    per-row flags. The flagged rows are kept (memory, then disk) for the two
-    writes, so the input is scanned once, and released afterwards."""
-    flagged = quarantine_flags(spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(input_path))
-    kept = flagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(kept.where("kept").drop("missing", "kept"), clean_target)
-        write_table(kept.where("NOT kept").drop("kept"), quarantine_target)
-    finally:
-        kept.unpersist()
+    per-row flags. Each write scans the input with its own filter."""
+    flagged = quarantine_flags(read_input(spark, input_path, BANK_CONTACTS_SCHEMA))
+    write_table(flagged.where("kept").drop("missing", "kept"), clean_target)
+    write_table(flagged.where("NOT kept").drop("kept"), quarantine_target)
     clean = read_back(spark, clean_target).select("id", F.array().cast("array<string>").alias("missing"), F.lit(True).alias("kept"))
     held = read_back(spark, quarantine_target).select("id", "missing", F.lit(False).alias("kept"))
     return clean.unionByName(held)
@@ -526,11 +535,10 @@ def contacts_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame
     a model fitted on contacts has never seen and will encode as zeros).
     """
     def vocab(name: str, suffix: str) -> DataFrame:
-        v = category_vocabulary(distinct_rows(read_table(spark, tables_dir, name)), DRIFT_COLUMNS)
-        total = F.sum("n").over(Window.partitionBy("column_name"))
-        return v.select(
-            "column_name", "value", F.col("n").alias(f"n_{suffix}"), (F.col("n") / total).alias(f"share_{suffix}")
-        )
+        v = value_counts(distinct_rows(read_table(spark, tables_dir, name)), DRIFT_COLUMNS)
+        totals = v.groupBy("column_name").agg(F.sum("n").alias("total"))
+        share = (F.col("n") / F.col("total")).alias(f"share_{suffix}")
+        return v.join(totals, "column_name").select("column_name", "value", F.col("n").alias(f"n_{suffix}"), share)
 
     joined = vocab("bank_contacts", "contacts").join(vocab("bank_leads", "leads"), ["column_name", "value"], "full")
     status = (

@@ -21,7 +21,7 @@ from fitloom.operators.prepare import column_roles, distinct_rows, materialize
 from fitloom.operators.split import hash_split
 from fitloom.plans.contacts import default_labeled_rows
 from fitloom.sources.sinks import read_back, write_table
-from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_table, table_path
+from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_input, read_table, table_path
 from fitloom.sources.workspace import scratch_path
 
 PREDICTION_COLUMNS = ["id", "label", "features", "rawPrediction", "probability", "prediction"]
@@ -60,7 +60,7 @@ def numeric_forest_scored(spark: SparkSession, df: DataFrame) -> DataFrame:
 def run_default_forest_numeric(spark: SparkSession, input_path: str, target: str) -> ForestRun:
     """Entry point: SQL null check, seven numeric fields, forest, prediction
     table written to `target` (fails if it exists), test error reported."""
-    df = spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(input_path)
+    df = read_input(spark, input_path, BANK_CONTACTS_SCHEMA)
     return _finish(spark, numeric_forest_scored(spark, df), target)
 
 
@@ -102,7 +102,7 @@ def mixed_forest_scored(df: DataFrame) -> DataFrame:
 def run_default_forest_mixed(spark: SparkSession, input_path: str, target: str) -> ForestRun:
     """Entry point: encoded categories and numbers, forest, full prediction
     table with features written to `target` (fails if it exists), test error."""
-    df = spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(input_path)
+    df = read_input(spark, input_path, BANK_CONTACTS_SCHEMA)
     return _finish(spark, mixed_forest_scored(df), target)
 
 

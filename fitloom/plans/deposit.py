@@ -36,13 +36,12 @@ from fitloom.operators.models import (
     prediction_above,
     quick_logistic,
     ridge_logistic,
-    vector_width,
 )
 from fitloom.operators.prepare import column_roles, distinct_rows, materialize
 from fitloom.operators.rank import ordered_index
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
-from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, BANK_LEADS_SCHEMA, read_table, table_path
+from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, BANK_LEADS_SCHEMA, read_input, read_table, table_path
 from fitloom.sources.workspace import scratch_path
 
 LABEL_SOURCE = "deposit"
@@ -79,8 +78,7 @@ class DepositFit:
 def fit_deposit(df: DataFrame, estimator=None, unseen: str = "keep") -> DepositFit:
     """Split, learn category slots on the training rows, fit the classifier.
 
-    Without an estimator, the unpenalised at-most-10-iteration model is used
-    (Newton steps for vectors of up to 4096 slots)."""
+    Without an estimator, the quick model of at most 10 Newton steps is used."""
     rows = labelled_rows(df)
     train, test = hash_split(rows, "id", 0.7)
     spec = deposit_spec(unseen)
@@ -89,7 +87,7 @@ def fit_deposit(df: DataFrame, estimator=None, unseen: str = "keep") -> DepositF
     # for the fit and release them after.
     encoded = encoder.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        est = estimator if estimator is not None else quick_logistic(vector_width(encoded))
+        est = estimator if estimator is not None else quick_logistic()
         model = PipelineModel(stages=list(encoder.stages) + [est.fit(encoded)])
     finally:
         encoded.unpersist()
@@ -114,7 +112,7 @@ def run_deposit_logistic(spark: SparkSession, input_path: str, target: str) -> D
     write scored holdout rows (id, label, features, probability, prediction)
     to `target`, failing without writing if it exists, and report the
     training accuracy."""
-    df = spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(input_path)
+    df = read_input(spark, input_path, BANK_CONTACTS_SCHEMA)
     fit = fit_deposit(df)
     scored = fit.scored(fit.test).select("id", "label", "features", "probability", "prediction")
     write_table(scored, target)
@@ -275,8 +273,8 @@ def run_lead_scoring(
     """Entry point: score distinct leads with every numeric input present and
     write them to `target` (fails if it exists); leads left out for a missing
     numeric go to `left_out_target` with the names of what is missing."""
-    model = fit_full_deposit_model(spark.read.schema(BANK_CONTACTS_SCHEMA).parquet(contacts_path))
-    leads = distinct_rows(spark.read.schema(BANK_LEADS_SCHEMA).parquet(leads_path))
+    model = fit_full_deposit_model(read_input(spark, contacts_path, BANK_CONTACTS_SCHEMA))
+    leads = distinct_rows(read_input(spark, leads_path, BANK_LEADS_SCHEMA))
     numeric = deposit_spec().numeric
     write_table(score_leads(model, leads.where(all_present(numeric))), target)
     write_table(

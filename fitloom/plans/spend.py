@@ -24,7 +24,7 @@ from fitloom.operators.models import array_col, least_squares
 from fitloom.operators.prepare import distinct_rows, materialize
 from fitloom.operators.split import fold_of, hash_split, split_label
 from fitloom.sources.sinks import read_back, write_table
-from fitloom.sources.tables import SHOP_CUSTOMERS_SCHEMA, read_table, table_path
+from fitloom.sources.tables import SHOP_CUSTOMERS_SCHEMA, read_input, read_table, table_path
 from fitloom.sources.workspace import scratch_path
 
 # The four usage figures, in slot order, and the spend label.
@@ -112,7 +112,7 @@ def run_spend_regression(spark: SparkSession, input_path: str, target: str) -> S
     """Entry point: read customers with the declared schema, fit on the 75%
     split, write holdout predictions to `target` (fails if it exists) and
     report the coefficients and the holdout error summary."""
-    df = spark.read.schema(SHOP_CUSTOMERS_SCHEMA).parquet(input_path)
+    df = read_input(spark, input_path, SHOP_CUSTOMERS_SCHEMA)
     fit = fit_spend(df)
     write_table(fit.holdout_predictions(), target)
     predictions = read_back(spark, target)

@@ -2,8 +2,9 @@
 
 Type inference is a full pass over the text, so it is done once and the
 resulting schema is reused for the real read (and can be saved for later
-runs). Quoted fields may hold commas, quotes and line breaks, so records are
-parsed in multi-line mode; each export file is still read by its own task.
+runs). Quoted fields may hold commas and quotes. A large file is read by many
+tasks; only where fields hold line breaks (`multi_line`) is each file read by
+one.
 """
 
 from __future__ import annotations
@@ -13,7 +14,6 @@ from pyspark.sql import types as T
 
 _CSV_OPTIONS = {
     "header": "true",
-    "multiLine": "true",
     "escape": '"',
     "nanValue": "NaN",
     "mode": "FAILFAST",
@@ -27,12 +27,13 @@ _CSV_OPTIONS = {
 INFERRED_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.StringType)
 
 
-def infer_csv_schema(spark: SparkSession, path: str) -> T.StructType:
+def infer_csv_schema(spark: SparkSession, path: str, multi_line: bool = False) -> T.StructType:
     """Infer column types from the cells: int when every value fits 32 bits,
     else bigint; double for numbers with decimals (or NaN); string for
     anything else and for all-empty columns. One pass over the text."""
     inferred = (
         spark.read.options(**_CSV_OPTIONS)
+        .option("multiLine", multi_line)
         .option("inferSchema", "true")
         .option("preferDate", "false")
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
@@ -47,12 +48,13 @@ def infer_csv_schema(spark: SparkSession, path: str) -> T.StructType:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """Read a header-row CSV export; infer the schema once when none is given."""
     if schema is None:
-        schema = infer_csv_schema(spark, path)
+        schema = infer_csv_schema(spark, path, multi_line)
     return (
         spark.read.options(**_CSV_OPTIONS)
+        .option("multiLine", multi_line)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
         .schema(schema)
         .csv(path)

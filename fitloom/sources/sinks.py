@@ -27,11 +27,13 @@ def write_table(
     mode: str = "errorifexists",
     **options: str,
 ) -> str:
-    """Write `df` to the path `target`; vectors become arrays. Returns `target`."""
-    vectors_as_arrays(df).write.format(fmt).mode(mode).options(**options).save(target)
+    """Write `df` to `target`, a path if it has a slash and else the name of a
+    table in the catalog; vectors become arrays. Returns `target`."""
+    writer = vectors_as_arrays(df).write.format(fmt).mode(mode).options(**options)
+    writer.save(target) if "/" in target else writer.saveAsTable(target)
     return target
 
 
 def read_back(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Read a table written by :func:`write_table`."""
-    return spark.read.format(fmt).load(target)
+    return spark.read.format(fmt).load(target) if "/" in target else spark.table(target)

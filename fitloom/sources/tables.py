@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from fitloom.sources.csv import read_csv
+
 # One row per call of a term-deposit campaign. `deposit` is the main label,
 # `default` a second one.
 BANK_CONTACTS_SCHEMA = T.StructType(
@@ -90,3 +92,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, declared: bool =
     if declared and name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
+
+
+def read_input(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Rows of a job's input with its declared schema: a header-row text export
+    if `path` ends in ``.csv`` (also compressed), else Parquet."""
+    if path.rstrip("/").removesuffix(".gz").endswith(".csv"):
+        return read_csv(spark, path, schema)
+    return spark.read.schema(schema).parquet(path)

@@ -27,3 +27,10 @@ def test_confusion_sums_to_label_counts(spark, tables_dir):
     assert sum(r.n for r in conf) == len(mixed)
     for lab in {r.label for r in mixed}:
         assert sum(r.n for r in conf if r.label == lab) == sum(1 for r in mixed if r.label == lab)
+
+
+def test_mixed_forest_votes_and_accuracy(spark, tables_dir):
+    rows = default.default_forest_mixed(spark, tables_dir).collect()
+    assert all(sum(r.raw_prediction) == pytest.approx(10.0) for r in rows)
+    right = sum(r.prediction == r.label for r in rows)
+    assert right >= 0.98 * max(sum(r.label == c for r in rows) for c in (0.0, 1.0))

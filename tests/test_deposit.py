@@ -88,6 +88,20 @@ def test_quick_model_is_close_to_maximum_likelihood(spark, tables_dir):
     assert max(abs(a[k] - b[k]) for k in a) <= 0.05
 
 
+@pytest.mark.parametrize("parts", [1, 3, 7])
+def test_quick_model_does_not_depend_on_row_order(spark, tables_dir, parts):
+    df = deposit.contacts(spark, tables_dir)
+    columns = [*deposit.deposit_spec().features, "id", "label"]
+
+    def probabilities(rows):
+        fit = deposit.fit_deposit(rows)
+        return sorted(((*map(str, r[:-1]), r.p) for r in fit.scored(fit.test).select(*columns, vector_to_array("probability")[1].alias("p")).collect()))
+
+    first, again = probabilities(df), probabilities(df.orderBy(F.rand(parts)).repartition(parts))
+    assert [r[:-1] for r in first] == [r[:-1] for r in again]
+    assert max(abs(a[-1] - b[-1]) for a, b in zip(first, again)) <= 0.05
+
+
 def test_lift_table_matches_sorted_holdout(spark, tables_dir):
     out = sorted(deposit.deposit_lift_by_decile(spark, tables_dir).collect(), key=lambda r: r.decile)
     fit = deposit.fit_deposit(deposit.contacts(spark, tables_dir))
@@ -104,3 +118,12 @@ def test_lift_table_matches_sorted_holdout(spark, tables_dir):
     assert [(r.n_rows, r.n_subscribed) for r in out] == [tuple(want[d]) for d in sorted(want)]
     assert out[-1].cum_capture == pytest.approx(1.0)
     assert out[0].lift >= 1.0
+
+
+def test_one_run_from_a_text_export_to_a_prediction_table(spark, tables_dir, scratch):
+    from fitloom.sources.csv import write_csv
+
+    export = write_csv(deposit.contacts(spark, tables_dir), scratch + "/contacts.csv")
+    run = deposit.run_deposit_logistic(spark, export, scratch + "/predictions")
+    want = deposit.deposit_logistic_classification(spark, tables_dir)
+    assert run.predictions.count() == want.count() and 0.5 < run.training_accuracy < 1
