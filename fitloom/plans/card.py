@@ -29,6 +29,7 @@ from fitloom.operators.models import (
     ridge_logistic,
 )
 from fitloom.operators.prepare import cast_columns, materialize, one_per_key
+from fitloom.operators.rank import ordered_index
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import CARD_FEATURES, CARD_TRANSACTIONS_SCHEMA, read_input, read_table, table_path
@@ -371,3 +372,38 @@ def card_merchant_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFrame
         "auc",
         F.col("mean_score").alias("mean_fraud_probability"),
     )
+
+
+# --- where to raise alerts ----------------------------------------------------------
+
+CAUGHT_PERCENT = range(10, 101, 10)
+
+
+def card_alert_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per share of frauds to catch: the fraud probability to raise alerts at,
+    and how many alerts, caught frauds, recall and precision that means on
+    held-out transactions. No rows without a fraud.
+
+    Frauds are ranked over many tasks; ten thresholds come to the driver."""
+    scored = materialize(_holdout(spark, tables_dir).select("txn_id", "label", F.col("fraud_probability").alias("score")))
+    frauds = scored.where("label = 1")
+    n = frauds.count()
+    places = [-(-percent * n // 100) - 1 for percent in CAUGHT_PERCENT]
+    ranked = ordered_index(frauds, [], [F.col("score").desc(), F.col("txn_id").asc()], "place")
+    at_place = {r.place: r.score for r in ranked.where(F.col("place").isin(places)).select("place", "score").collect()}
+    thresholds = [(percent, at_place[place]) for percent, place in zip(CAUGHT_PERCENT, places)] if n else []
+    counts = [
+        F.struct(
+            F.lit(p).alias("target_pct"), F.lit(t).alias("threshold"), F.count_if(F.col("score") >= t).alias("n_flagged"),
+            F.count_if((F.col("score") >= t) & (F.col("label") == 1)).alias("n_caught"),
+        )
+        for p, t in thresholds
+    ]
+    if not counts:
+        return spark.createDataFrame([], ALERT_SCHEMA)
+    return scored.agg(F.array(*counts).alias("rows")).select(F.inline("rows")).select(
+        "*", (F.col("n_caught") / n).alias("recall"), (F.col("n_caught") / F.col("n_flagged")).alias("precision")
+    )
+
+
+ALERT_SCHEMA = "target_pct int, threshold double, n_flagged bigint, n_caught bigint, recall double, precision double"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.functions.checks import all_present, null_names
@@ -32,6 +32,7 @@ from fitloom.operators.prepare import (
     preview,
     where_not_null_sql,
 )
+from fitloom.operators.profile import normal_form
 from fitloom.operators.split import random_split_label, split_label
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_input, read_table, table_path
@@ -555,3 +556,73 @@ def contacts_vocabulary_drift(spark: SparkSession, tables_dir: str) -> DataFrame
         F.coalesce(F.col("share_leads"), F.lit(0.0)).alias("share_leads"),
         status.alias("status"),
     )
+
+
+# --- one clean row per contact --------------------------------------------------------
+
+
+def clean_text(value: Column) -> Column:
+    """Lower case, no white space around, plain hyphens; null if nothing is left."""
+    text = F.translate(normal_form(value), "\u2010\u2011", "--")
+    return F.when(text != "", text)
+
+
+def run_clean_contacts(spark: SparkSession, input_path: str, clean_target: str, review_target: str) -> DataFrame:
+    """Entry point: unify spellings, drop repeats, write ids with one version to
+    `clean_target` and all versions of the others to `review_target`. Returns
+    the clean rows."""
+    df = read_input(spark, input_path, BANK_CONTACTS_SCHEMA)
+    rows = materialize(distinct_rows(df.withColumns({c: clean_text(F.col(c)) for c in TEXT_COLUMNS})))
+    several = rows.groupBy("id").count().where("count > 1").select("id")
+    write_table(rows.join(several, "id", "left_anti").select(df.columns), clean_target)
+    write_table(rows.join(several, "id", "left_semi").select(df.columns), review_target)
+    return read_back(spark, clean_target)
+
+
+def contacts_clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean row per contact id; conflicting versions are set aside."""
+    targets = [scratch_path(spark, name) for name in ("clean-contacts", "contacts-to-review")]
+    return run_clean_contacts(spark, table_path(tables_dir, "bank_contacts"), *targets)
+
+
+# --- drift of numbers between labelled contacts and leads --------------------------------
+
+DRIFT_NUMBERS = ["age", "balance", "day", "duration", "campaign", "pdays", "previous"]
+
+
+def lead_numeric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per number column: how far the distribution of leads is from that of
+    labelled contacts (largest difference of the shares at most x), and how
+    often each table lacks a value.
+
+    Counts per value are summed in two steps, over ranges of 1,024 values and
+    within each, so no task holds all values of a column."""
+
+    def counts(name: str, side: int) -> DataFrame:
+        entries = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("value")) for c in DRIFT_NUMBERS])
+        rows = distinct_rows(read_table(spark, tables_dir, name)).select(F.inline(entries))
+        n = [F.count("*").alias("contacts"), F.lit(0).cast("long").alias("leads")]
+        return rows.groupBy("column_name", "value").agg(*(n if side == 0 else [n[1].alias("contacts"), n[0].alias("leads")]))
+
+    both = counts("bank_contacts", 0).union(counts("bank_leads", 1)).groupBy("column_name", "value").agg(
+        F.sum("contacts").alias("contacts"), F.sum("leads").alias("leads")
+    )
+    both = materialize(both.withColumn("range", F.shiftright("value", 10)))
+    totals = both.groupBy("column_name").agg(
+        *[F.sum(F.when(F.col("value").isNotNull(), F.col(c)).otherwise(0)).alias(f"n_{c}") for c in ("contacts", "leads")],
+        *[F.sum(c).alias(f"all_{c}") for c in ("contacts", "leads")],
+    )
+    values = both.where("value is not null")
+    earlier = Window.partitionBy("column_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy("column_name", "range").agg(F.sum("contacts").alias("c"), F.sum("leads").alias("l")).select(
+        "column_name", "range", *[F.coalesce(F.sum(n).over(earlier), F.lit(0)).alias(f"before_{n}") for n in "cl"]
+    )
+    upto = Window.partitionBy("column_name", "range").orderBy("value")
+    shares = values.join(ranges, ["column_name", "range"]).join(totals, "column_name").select(
+        "column_name",
+        ((F.col("before_c") + F.sum("contacts").over(upto)) / F.nullif(F.col("n_contacts"), F.lit(0))).alias("share_contacts"),
+        ((F.col("before_l") + F.sum("leads").over(upto)) / F.nullif(F.col("n_leads"), F.lit(0))).alias("share_leads"),
+    )
+    drift = shares.groupBy("column_name").agg(F.max(F.abs(F.col("share_contacts") - F.col("share_leads"))).alias("drift"))
+    missing = [((F.col(f"all_{c}") - F.col(f"n_{c}")) / F.nullif(F.col(f"all_{c}"), F.lit(0))).alias(f"null_share_{c}") for c in ("contacts", "leads")]
+    return totals.join(drift, "column_name", "left").select("column_name", "n_contacts", "n_leads", *missing, "drift")

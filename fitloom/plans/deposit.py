@@ -338,3 +338,26 @@ def deposit_lift_by_decile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 LIFT_SCHEMA = "decile int, n_rows bigint, n_subscribed bigint, response_rate double, lift double, cum_capture double"
+
+
+# --- what each input is worth -----------------------------------------------------------
+
+
+def deposit_column_worth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout AUC and log-loss of the ridge model with all inputs (left_out =
+    'none') and without each one, on the same training and holdout rows, and
+    the AUC that leaving the column out costs."""
+    train, test = hash_split(labelled_rows(contacts(spark, tables_dir)), "id", 0.7)
+    spec = deposit_spec()
+    scored = None
+    for left_out in ["none", *spec.features]:
+        without = FeatureSpec(*[[c for c in columns if c != left_out] for columns in (spec.categorical, spec.numeric)])
+        model = without.pipeline(ridge_logistic()).fit(train)
+        own = model.transform(test).select(F.lit(left_out).alias("left_out"), "label", class_one_probability().alias("p1"))
+        scored = own if scored is None else scored.union(own)
+    scored = materialize(scored)
+    truth = F.when(F.col("label") == 1, F.col("p1")).otherwise(1 - F.col("p1"))
+    losses = scored.groupBy("left_out").agg(F.avg(-F.log(truth)).alias("log_loss"))
+    report = roc_auc_table(scored, "p1", "label", by=["left_out"]).select("left_out", "auc").join(losses, "left_out")
+    whole = report.where("left_out = 'none'").select(F.col("auc").alias("whole"))
+    return report.join(F.broadcast(whole)).select("left_out", "auc", "log_loss", (F.col("whole") - F.col("auc")).alias("auc_loss"))

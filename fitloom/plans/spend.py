@@ -10,8 +10,10 @@ from the normal equations (one distributed pass builds the small Gram matrix).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
@@ -190,3 +192,43 @@ def spend_residual_outliers(spark: SparkSession, tables_dir: str, k: float = 3.5
     return scored.where(F.abs(F.col("robust_z")) > F.lit(k)).select(
         "customer_id", "label", "prediction", "residual", "robust_z"
     )
+
+
+# --- how sure the coefficients are ------------------------------------------------
+
+
+def student_t_quantile(share: float, degrees: float) -> float:
+    """The value that a t-distributed variable stays below with probability
+    `share` (over one half), by bisection on the integrated density."""
+    scale = math.exp(math.lgamma((degrees + 1) / 2) - math.lgamma(degrees / 2)) / math.sqrt(degrees * math.pi)
+    nodes, weights = np.polynomial.legendre.leggauss(60)
+
+    def density(x):
+        return scale * (1 + x * x / degrees) ** (-(degrees + 1) / 2)
+
+    def below(x: float) -> float:
+        # Integrated over the angle, as the tail is long for few degrees of freedom.
+        end = math.atan(x)
+        angle = end / 2 * (nodes + 1)
+        return 0.5 + end / 2 * float(weights @ (density(np.tan(angle)) / np.cos(angle) ** 2))
+
+    low, high = 0.0, 1.0
+    while below(high) < share:
+        high *= 2
+    for _ in range(80):
+        middle = (low + high) / 2
+        low, high = (middle, high) if below(middle) < share else (low, middle)
+    return (low + high) / 2
+
+
+def spend_coefficient_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coefficient of the model fitted on all usable customers, with its
+    standard error, 95% confidence interval, and whether that excludes zero."""
+    summary = (model := least_squares(label=LABEL).fit(usable_rows(customers(spark, tables_dir)))).summary
+    values = [*map(float, model.coefficients.toArray()), float(model.intercept)]
+    reach = student_t_quantile(0.975, summary.degreesOfFreedom)
+    rows = [
+        (term, value, error, value - reach * error, value + reach * error, abs(value) > reach * error)
+        for term, value, error in zip([*FEATURES, "intercept"], values, map(float, summary.coefficientStandardErrors))
+    ]
+    return spark.createDataFrame(rows, "term string, coefficient double, std_error double, low double, high double, clear boolean")

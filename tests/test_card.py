@@ -127,3 +127,13 @@ def test_tuning_equals_a_manual_fold_loop(spark, tables_dir):
         scored = card._scored(model, rows.where(F.col("_fold") == k))
         aucs.append(roc_auc_table(scored, "fraud_probability", "label").first().auc)
     assert tuning.result.mean_auc[cand] == pytest.approx(sum(aucs) / 2, abs=1e-9)
+
+
+def test_alert_thresholds_catch_what_they_say(spark, tables_dir):
+    scores = [(r.fraud_probability, r.label) for r in card.card_logistic_holdout(spark, tables_dir).collect()]
+    frauds = sorted((p for p, label in scores if label == 1), reverse=True)
+    for row in card.card_alert_thresholds(spark, tables_dir).collect():
+        need = -(-row.target_pct * len(frauds) // 100)
+        assert row.threshold == pytest.approx(frauds[need - 1], rel=1e-3)
+        assert row.n_caught >= need and row.recall == row.n_caught / len(frauds)
+        assert row.precision == row.n_caught / row.n_flagged

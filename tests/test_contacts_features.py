@@ -109,3 +109,26 @@ def test_vocabulary_drift_statuses(spark, tables_dir):
         assert (r.n_leads > 0) == (r.status != "contacts_only")
     for col in {r.column_name for r in out}:
         assert sum(r.share_contacts for r in out if r.column_name == col) == pytest.approx(1.0)
+
+
+def test_clean_table_has_one_row_per_id(spark, tables_dir, scratch):
+    from fitloom.sources.tables import table_path
+
+    path = table_path(tables_dir, "bank_contacts")
+    clean = c.run_clean_contacts(spark, path, scratch + "/clean", scratch + "/review")
+    review = spark.read.parquet(scratch + "/review")
+    ids, to_review = [r.id for r in clean.collect()], {r.id for r in review.collect()}
+    assert len(ids) == len(set(ids)) and to_review and not to_review & set(ids)
+    assert to_review | set(ids) == {r.id for r in spark.read.parquet(path).select("id").distinct().collect()}
+    again = c.run_clean_contacts(spark, scratch + "/clean", scratch + "/clean2", scratch + "/review2")
+    assert sorted(map(repr, again.collect())) == sorted(map(repr, clean.collect()))
+
+
+def test_drift_is_the_largest_gap_between_distributions(spark, tables_dir):
+    tables = [spark.read.parquet(f"{tables_dir}/{t}.parquet").distinct() for t in ("bank_contacts", "bank_leads")]
+    for row in c.lead_numeric_drift(spark, tables_dir).collect():
+        sides = [sorted(r[0] for r in t.select(row.column_name).collect() if r[0] is not None) for t in tables]
+        share = lambda side, x: sum(v <= x for v in side) / len(side)
+        points = sorted(set(sides[0]) | set(sides[1]))[::7]
+        assert row.drift >= max(abs(share(sides[0], x) - share(sides[1], x)) for x in points[:200]) - 1e-12
+        assert (row.n_contacts, row.n_leads) == tuple(map(len, sides)) and 0 <= row.drift <= 1

@@ -80,3 +80,21 @@ def test_residual_outliers_match_numpy(spark, tables_dir):
     # sketch medians may move the cut slightly; clear outliers must all be found
     assert want <= set(got)
     assert all(abs(v) > 3.5 for v in got.values())
+
+
+def test_intervals_match_the_closed_form(spark, tables_dir):
+    columns = [*spend.FEATURES, spend.LABEL]
+    rows = np.array([[r[c] for c in columns] for r in spend.usable_rows(spend.customers(spark, tables_dir)).collect()])
+    x, y = np.column_stack([rows[:, :-1], np.ones(len(rows))]), rows[:, -1]
+    inverse = np.linalg.inv(x.T @ x)
+    want = inverse @ x.T @ y
+    error = np.sqrt(((y - x @ want) ** 2).sum() / (len(y) - 5) * np.diag(inverse))
+    found = {r.term: r for r in spend.spend_coefficient_intervals(spark, tables_dir).collect()}
+    for term, value, spread in zip([*spend.FEATURES, "intercept"], want, error):
+        assert (found[term].coefficient, found[term].std_error) == pytest.approx((value, spread), rel=1e-6)
+        assert found[term].clear == (found[term].low * found[term].high > 0)
+
+
+@pytest.mark.parametrize("degrees,value", [(1, 12.7062), (2, 4.3027), (30, 2.0423), (1000, 1.9623)])
+def test_student_t_quantile(degrees, value):
+    assert spend.student_t_quantile(0.975, degrees) == pytest.approx(value, abs=1e-4)
