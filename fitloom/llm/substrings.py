@@ -122,10 +122,22 @@ def earliest_sources(docs: DataFrame, size: int) -> DataFrame:
 
     def settle(rows: pa.Table) -> pa.Table:
         pairs = np.concatenate((first_owners(*unpacked(rows))[1], joined(rows.column("pairs"), np.int64).reshape(-1, 2)))
+        bucket = pairs[:, 0] % (1 << max(3, bits - 3))  # what buckets found meets in fewer parts
+        order = np.argsort(bucket, kind="stable")
+        present, first = np.unique(bucket[order], return_index=True)
+        ends = np.append(first, len(order))
+        cut = [pairs[order[i:j]].tobytes() for i, j in zip(ends[:-1], ends[1:])]
+        return pa.table([pa.array(present, pa.int64()), pa.array(cut, pa.binary())], names=["part", "pairs"])
+
+    def unite(rows: pa.Table) -> pa.Table:
+        pairs = joined(rows.column("pairs"), np.int64).reshape(-1, 2)
+        order = np.lexsort(pairs.T)
+        pairs = pairs[order][np.append(True, np.diff(pairs[order], axis=0).any(axis=1))[: len(pairs)]]
         return pa.table([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["late", "early"])
 
     dealt = docs.where("doc_id is not null").mapInArrow(deal, PACKED + ", pairs binary")
-    return dealt.groupBy("bucket").applyInArrow(settle, "late long, early long").distinct()
+    settled = dealt.groupBy("bucket").applyInArrow(settle, "part long, pairs binary")
+    return settled.groupBy("part").applyInArrow(unite, "late long, early long")
 
 
 NAMES = ["bucket", "keys", "owners", "counts"]
