@@ -39,6 +39,8 @@ MARKED = set(
     " widgets".split()
 )
 VOID = {"hr"}
+#: Parts that every host's pages are dealt to, so that a large host is no task's own.
+PARTS = 64
 _SPACE = re.compile(r"\s+")
 _NAME = re.compile(r"[a-z]+")
 _CLOSES_P = BLOCKS - {"body", "html"}
@@ -194,7 +196,8 @@ def extract_main_text(pages: DataFrame, share: float = 0.3, least: int = 5) -> D
     pages = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce("html", F.lit("")).alias("html"), host.alias("host")
     )
-    templated = pages.join(site_templates(pages, share, least), "host", "left")
+    templates = site_templates(pages, share, least).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    templated = pages.withColumn("part", F.pmod(F.hash("page_id", "url"), F.lit(PARTS))).join(templates, ["host", "part"], "left")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "html"):
