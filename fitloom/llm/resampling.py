@@ -75,8 +75,12 @@ def resample(docs: DataFrame, target: DataFrame, share: float = 0.85, strength:
     return drawn.join(F.broadcast(least)).withColumn("kept", F.col("key") > F.col("least")).drop("least")
 
 
-def document_resampling(spark: SparkSession, tables: str) -> DataFrame:
-    """Draw training documents that resemble those labelled good and harmless."""
+def document_resampling(spark: SparkSession, tables: str, sample: int = 20_000) -> DataFrame:
+    """Draw training documents that resemble those labelled good and harmless.
+    The model of good text learns from `sample` of them at most, drawn by a
+    hash of their ids; that bounds what is broadcast to pick out their texts.
+    The model of raw text covers all documents."""
     docs = read_table(spark, tables, "documents")
     good = read_table(spark, tables, "labels").where("quality = 1 and toxic = 0").select("doc_id").distinct()
-    return resample(docs, docs.join(good, "doc_id").select("text"))
+    good = good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    return resample(docs, docs.join(F.broadcast(good), "doc_id").select("text"))
