@@ -2,14 +2,16 @@
 
 A tokenizer trained on ordinary text spends few tokens on ordinary text. Junk
 shows in short tokens, in characters that fall back to bytes, and in tokens
-that are all alike or all different. What is ordinary differs by language, so
-each language, or script where no language is given, has its own bands, taken
-from the spread over all its documents.
+that are all alike or all different. What is ordinary differs by language and
+by length, so each language, or script where no language is given, has its own
+bands for each length of text, taken from the spread over all such documents.
+Two vocabularies are asked, as one trained mostly on English tells little about
+other languages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +40,12 @@ LETTER_STARTS[0x80:0xC0] = False  # the second and later bytes of a character
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FIT = ["chars_per_token", "byte_share", "token_entropy"]
-MEASURES = ", ".join(["doc_id long", "lang string", *(f"{c} long" for c in COUNTS), *(f"{c} double" for c in FIT)])
+VOCABULARIES = ["piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken"]
+
+
+def fit_names(vocabularies: int) -> list[str]:
+    """Columns of the measures: those of the second vocabulary end in _2."""
+    return [name + (f"_{i + 1}" if i else "") for i in range(vocabularies) for name in FIT]
 
 
 def script_of(texts: Texts) -> list[str | None]:
@@ -95,10 +102,11 @@ def vocabulary_fit(words: Words, vocabulary: str) -> np.ndarray:
     return fit
 
 
-def measures(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """All counts and measures of every document. `lang` is the document's
-    language or else its script."""
-    vocabulary = vocabulary_path(vocabulary, "piece_bpe_32k.model")
+def measures(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
+    """All counts of every document, and its measures under the vocabulary files
+    given. `lang` is the document's language or else its script."""
+    names = fit_names(len(vocabularies))
+    schema = ", ".join(["doc_id long", "lang string", *(f"{c} long" for c in COUNTS), *(f"{c} double" for c in names)])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -109,12 +117,12 @@ def measures(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             lang = [given or script for given, script in zip(block.column("lang").to_pylist(), script_of(texts))]
             columns = [block.column("doc_id"), pa.array(lang, pa.string())]
             columns += [pa.array(c, pa.int64()) for c in counts]
-            columns += [pa.array(f, pa.float64(), from_pandas=True) for f in vocabulary_fit(words, vocabulary)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang", *COUNTS, *FIT])
+            columns += [pa.array(f, pa.float64(), from_pandas=True) for v in vocabularies for f in vocabulary_fit(words, v)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "lang", *COUNTS, *names])
 
     lang = F.col("lang") if "lang" in docs.columns else F.lit(None)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), lang.cast("string").alias("lang")).mapInArrow(
-        measure, MEASURES
+        measure, schema
     )
 
 
@@ -123,35 +131,51 @@ def base_failed() -> Column:
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def bands(measured: DataFrame, least: int) -> DataFrame:
-    """Per language: quartiles of each measure over all its documents that pass
-    the base rules, `room` being the distance between the outer two (a
-    hundredth of the median at least), and the median word count. Languages of
-    fewer than `least` documents have no band."""
-    columns = [F.count("*").alias("documents"), F.percentile_approx("n_words", 0.5, 10_000).alias("usual_words")]
-    for name in FIT:
+def bands(measured: DataFrame, names: list[str], least: int) -> DataFrame:
+    """Per language and length class: `band`, the quartiles of each measure over
+    all such documents that pass the base rules, `room` being the distance
+    between the outer two (a hundredth of the median at least). A class of fewer
+    than `least` documents has the band of its whole language, with the median
+    word count there; a language of fewer has none."""
+    quartiles = []
+    for name in names:
         low, middle, high = (F.percentile_approx(name, q, 10_000) for q in (0.25, 0.5, 0.75))
         room = F.greatest(high - low, middle / 100, F.lit(0.01))
-        columns += [low.alias(f"{name}_low"), high.alias(f"{name}_high"), room.alias(f"{name}_room")]
-    return measured.where(~base_failed()).groupBy("lang").agg(*columns).where(F.col("documents") >= least)
+        quartiles += [low.alias(f"{name}_low"), high.alias(f"{name}_high"), room.alias(f"{name}_room")]
+    usual = F.percentile_approx("n_words", 0.5, 10_000)
+    passed = measured.where(~base_failed())
+    own = F.struct(F.lit(0).cast("long").alias("usual_words"), *quartiles).alias("own")
+    whole = F.struct(usual.alias("usual_words"), *quartiles).alias("whole")
+    classes = passed.groupBy("lang", "length").agg(F.count("*").alias("n"), own)
+    languages = passed.groupBy(F.col("lang").alias("language")).agg(F.count("*").alias("n_whole"), whole)
+    band = F.when(F.col("n") >= least, F.col("own")).when(F.col("n_whole") >= least, F.col("whole"))
+    return classes.join(languages, F.col("lang").eqNullSafe(F.col("language"))).select(
+        "language", F.col("length").alias("class"), band.alias("limits")
+    )
 
 
-def quality_verdicts(docs: DataFrame, vocabulary: str | None = None, width: float = 2.0, least: int = 30) -> DataFrame:
+def quality_verdicts(
+    docs: DataFrame, vocabularies: Sequence[str] | None = None, width: float = 2.0, least: int = 30
+) -> DataFrame:
     """Judge every document: its counts, `base_failed`, the vocabulary measures
     and `kept`, false if a base rule fails or a measure leaves its band. A band
-    reaches `width` times its room beyond the outer quartiles, and further for
-    short texts, whose measures scatter more. Null text has no words and
-    fails; documents of a language without a band are judged by the base rules."""
-    measured = stored(measures(docs, vocabulary), "quality-measures")
-    limits = bands(measured, least).withColumnRenamed("lang", "band")
-    scatter = width * F.greatest(F.lit(1.0), F.sqrt(F.col("usual_words") / F.greatest("n_words", F.lit(1))))
+    reaches `width` times its room beyond the outer quartiles. Where it spans
+    all lengths it reaches further for short texts, whose measures scatter more.
+    Null text has no words and fails; documents of a language without a band are
+    judged by the base rules."""
+    vocabularies = vocabularies or [vocabulary_path(None, name) for name in VOCABULARIES]
+    names = fit_names(len(vocabularies))
+    measured = stored(measures(docs, vocabularies), "quality-measures")
+    measured = measured.withColumn("length", F.char_length(F.bin("n_words")))  # one class per power of two
+    scatter = width * F.greatest(F.lit(1.0), F.sqrt(F.col("limits.usual_words") / F.greatest("n_words", F.lit(1))))
     inside = F.lit(True)
-    for name in FIT:
-        room = scatter * F.col(f"{name}_room")
-        inside &= F.col(name).between(F.col(f"{name}_low") - room, F.col(f"{name}_high") + room)
-    return measured.join(limits, F.col("lang").eqNullSafe(F.col("band")), "left").select(
+    for name in names:
+        room = scatter * F.col(f"limits.{name}_room")
+        inside &= F.col(name).between(F.col(f"limits.{name}_low") - room, F.col(f"limits.{name}_high") + room)
+    same = F.col("lang").eqNullSafe(F.col("language")) & (F.col("length") == F.col("class"))
+    return measured.join(bands(measured, names, least), same, "left").select(
         "doc_id", *COUNTS, base_failed().alias("base_failed"), (~base_failed() & F.coalesce(inside, F.lit(True))).alias("kept"),
-        F.col("lang").alias("band"), *FIT,
+        F.col("lang").alias("band"), *names,
     )
 
 

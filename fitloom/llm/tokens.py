@@ -7,6 +7,7 @@ only new words go through the tokenizer library.
 
 from __future__ import annotations
 
+import base64
 import os
 from functools import lru_cache
 from itertools import chain
@@ -82,6 +83,28 @@ class PieceVocabulary:
         return flat(self.model.encode(words, num_threads=1))
 
 
+class RankVocabulary:
+    """A ``tiktoken`` file of byte pairs and their ranks. Words are encoded with
+    the space before them, as they stand in a text."""
+
+    PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+    def __init__(self, path: str):
+        from tiktoken import Encoding
+
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.encoding = Encoding("ranks", pat_str=self.PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.is_byte = np.zeros(max(ranks.values()) + 1, bool)
+        self.is_byte[[rank for token, rank in ranks.items() if len(token) == 1 and token[0] >= 0x80]] = True
+
+    def words(self, texts: Texts) -> Words:
+        return words_of(texts)
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flat([self.encoding.encode_ordinary(" " + word) for word in words])
+
+
 class Growing:
     """An array that grows at its end without being copied each time."""
 
@@ -129,7 +152,8 @@ class WordIds:
 @lru_cache(maxsize=4)
 def word_ids(path: str) -> WordIds:
     """The process's word ids under the vocabulary file at `path`."""
-    return WordIds(PieceVocabulary(path) if path.endswith(".model") else JsonVocabulary(path))
+    kinds = {".model": PieceVocabulary, ".tiktoken": RankVocabulary}
+    return WordIds(kinds.get(os.path.splitext(path)[1], JsonVocabulary)(path))
 
 
 def vocabulary_path(path: str | None, name: str) -> str:

@@ -1,9 +1,12 @@
 """Counts against plain Python; bands on a corpus with junk in it."""
 
+import os
 import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from fitloom.llm.quality import quality_verdicts
 
 
@@ -33,5 +36,14 @@ def test_junk_leaves_its_band(spark):
     assert {r.doc_id for r in found if not r.base_failed and not r.kept} == {i for i in range(200) if i % 20 == 0}
 
 
+def test_labelled_junk_is_found_in_every_language(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(os.path.join(tables, f"{name}.parquet")) for name in ("documents", "labels"))
+    found = quality_verdicts(docs).where("not base_failed").join(labels.select("doc_id", "quality").distinct(), "doc_id")
+    kept = {(r.band, r.quality): r.share for r in found.groupBy("band", "quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert {lang for lang, _ in kept} == {"de", "en", "es", "fr"}
+    assert all(share > 0.97 if good else share < 0.5 for (_, good), share in kept.items()), kept
+
+
 def test_empty_table(empty):
     assert quality_verdicts(empty).collect() == []
