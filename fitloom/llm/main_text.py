@@ -28,7 +28,7 @@ BLOCKS = set(
 )
 #: Elements without main text, whatever they hold.
 SKIPPED = set(
-    "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea"
+    "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template textarea"
     " title video".split()
 )
 #: Words in a class, id or role that mark an element without main text.
@@ -38,7 +38,8 @@ MARKED = set(
     " promo promoted promotion related respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget"
     " widgets".split()
 )
-VOID = {"hr"}
+#: Elements that have no end tag, and so no text.
+VOID = set("area base br col embed frame hr img input link meta param source track wbr".split())
 #: Parts that every host's pages are dealt to, so that a large host is no task's own.
 PARTS = 64
 _SPACE = re.compile(r"\s+")
@@ -107,7 +108,7 @@ class Page(HTMLParser):
         skipped = tag in SKIPPED or tag not in ("html", "body", "article", "main") and not MARKED.isdisjoint(_NAME.findall(named))
         skipped = skipped or tag == "header" and not above.article
         if tag not in BLOCKS:
-            if skipped:
+            if skipped and tag not in VOID:
                 self.muted = [tag]
             return
         self._end_block()

@@ -15,6 +15,11 @@ def test_elements():
     assert main_text("<p>a</b></div><p>b", set()) == "a\n\nb"
 
 
+def test_tags_without_an_end_hide_nothing():
+    assert main_text('<p>a<input class="search-field">b<img class="share">c</p><hr class="ad"><p>d', set()) == "abc\n\nd"
+    assert main_text("<head><title>t</title><meta name=x><style>p{}</style><body><p>text", set()) == "text"
+
+
 def test_templates_are_found_per_host(spark):
     page = "<html><body><div><span>Best site</span></div><div>page {}</div></body></html>"
     rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(20)]
