@@ -31,7 +31,8 @@ SKIPPED = set(
     "aside audio button canvas dialog footer form iframe menu nav noscript object script select style svg template textarea"
     " title video".split()
 )
-#: Words in a class, id or role that mark an element without main text.
+#: A class, id or role made of these words alone marks an element without main
+#: text: "cookie-notice" does, "has-sidebar" doesn't.
 MARKED = set(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent"
     " contentinfo cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter notice notices pagination popup"
@@ -43,20 +44,28 @@ VOID = set("area base br col embed frame hr img input link meta param source tra
 #: Parts that every host's pages are dealt to, so that a large host is no task's own.
 PARTS = 64
 _SPACE = re.compile(r"\s+")
-_NAME = re.compile(r"[a-z]+")
+_NAME = re.compile(r"[^a-z\s]+")
 _CLOSES_P = BLOCKS - {"body", "html"}
 
 
+def marked(names: str) -> bool:
+    """Whether one of the names, parted by white space, is of marked words alone."""
+    return any(words and MARKED.issuperset(words) for words in (_NAME.sub(" ", name).split() for name in names.lower().split()))
+
+
 class Element:
-    """An element with text: blocks of text and elements, in page order."""
+    """An element with text: blocks of text and elements, in page order. `inside`
+    counts the characters of all its text, of that in links and of that in
+    articles, skipped elements included."""
 
-    __slots__ = ("tag", "parts", "skipped", "article", "holds_article", "linked", "chars")
+    __slots__ = ("tag", "parts", "skipped", "article", "holds_article", "linked", "chars", "inside")
 
     def __init__(self, tag: str, skipped: bool, article: bool):
         self.tag, self.skipped, self.article = tag, skipped, article
         self.parts: list[str | Element] = []
         self.holds_article = False
         self.linked = self.chars = 0
+        self.inside = [0, 0, 0]
 
     def hash(self, found: list[tuple[Element, int]]) -> bytes:
         """Hash of the subtree; adds every element with text to `found`."""
@@ -83,9 +92,20 @@ class Page(HTMLParser):
         self.root = Element("html", False, False)
         self.open, self.text, self.links, self.linked = [self.root], [], 0, 0
         self.muted: list[str] = []
+        self.doubtful: list[tuple[Element, bool]] = []
         self.feed(html)
         self.close()
         self._end_block()
+        self._show_wrappers()
+
+    def _show_wrappers(self) -> None:
+        """Don't skip what holds most of the page's articles or, on a page without
+        any, most of its text: a layout's wrapper may be named like a part of it."""
+        text, _, articles = self.root.inside
+        for element, wraps_text in self.doubtful:
+            own, linked, within = element.inside
+            if 2 * within > articles or not articles and wraps_text and 2 * own > text and 2 * linked <= own:
+                element.skipped = False
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.text)).strip()
@@ -93,20 +113,26 @@ class Page(HTMLParser):
             at = self.open[-1]
             at.parts.append(text)
             at.chars += len(text)
-            at.linked += min(self.linked, len(text))
+            linked = min(self.linked, len(text))
+            at.linked += linked
+            for element in self.open:
+                element.inside[0] += len(text)
+                element.inside[1] += linked
+                element.inside[2] += len(text) * at.article
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.muted and tag in ("article", "main") and self.muted[0] not in SKIPPED:
+            self.muted = []
         if self.muted:
             self.muted += [tag] * (tag == self.muted[0])
             return
         if tag == "br":
             self.text.append(" ")
         self.links += tag == "a"
-        named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role")).lower() if attrs else ""
+        named = tag not in ("html", "body", "article", "main") and marked(" ".join(v or "" for k, v in attrs if k in ("class", "id", "role")))
         above = self.open[-1]
-        skipped = tag in SKIPPED or tag not in ("html", "body", "article", "main") and not MARKED.isdisjoint(_NAME.findall(named))
-        skipped = skipped or tag == "header" and not above.article
+        skipped = tag in SKIPPED or named or tag == "header" and not above.article
         if tag not in BLOCKS:
             if skipped and tag not in VOID:
                 self.muted = [tag]
@@ -118,7 +144,9 @@ class Page(HTMLParser):
             self.open.pop()
         if tag not in VOID:
             above = self.open[-1]
-            element = Element(tag, skipped or above.skipped, above.article or tag in ("article", "main"))
+            element = Element(tag, skipped, above.article or tag in ("article", "main"))
+            if skipped and not above.article:
+                self.doubtful.append((element, tag == "form" or tag not in SKIPPED and tag != "header"))
             above.parts.append(element)
             self.open.append(element)
 

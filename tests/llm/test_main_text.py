@@ -20,6 +20,14 @@ def test_tags_without_an_end_hide_nothing():
     assert main_text("<head><title>t</title><meta name=x><style>p{}</style><body><p>text", set()) == "text"
 
 
+def test_wrappers_named_like_a_part_of_the_page_stay():
+    article = "<article><p>A long article</p><div class='share'>Tell</div></article>"
+    teaser = "<aside><article>Next</article></aside>"
+    for name in ("site has-sidebar", "sidebar", "nav-menu page"):
+        assert main_text(f"<div class='{name}'>{teaser}{article}</div>", set()) == "A long article"
+    assert main_text("<form id='search'><p>All of the text</p></form><div class='cookie-notice'>We bake</div>", set()) == "All of the text"
+
+
 def test_templates_are_found_per_host(spark):
     page = "<html><body><div><span>Best site</span></div><div>page {}</div></body></html>"
     rows = [(i, f"https://a.example/{i}", page.format(i)) for i in range(20)]
