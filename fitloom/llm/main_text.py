@@ -3,9 +3,9 @@
 What a site repeats on page after page is no article. Every element's subtree
 is hashed, hashes are counted per host, and subtrees that recur on many of a
 host's pages are deleted, along with elements that say themselves that they
-are navigation, adverts and the like. Text inside an <article> or <main> is
-never taken for a template unless it is mostly links, so pages that are copies
-of each other keep their text.
+are navigation, adverts and the like. That holds inside an <article> or <main>
+as well, unless most of its text would go: such a page is a copy of others and
+keeps its text.
 """
 
 from __future__ import annotations
@@ -171,28 +171,38 @@ def subtrees(html: str) -> tuple[Element, list[tuple[Element, int]], int]:
     the hash of the whole page. An element with an article inside is none."""
     root, found = Page(html).root, []
     page = int.from_bytes(root.hash(found), "little", signed=True)
-    outside = [(e, h) for e, h in found if e is not root and not e.holds_article]
-    return root, [(e, h) for e, h in outside if not e.article or 2 * e.linked > e.chars], page
+    return root, [(e, h) for e, h in found if e is not root and not e.holds_article], page
 
 
 def main_text(html: str, templates: set[int]) -> str:
     """Text blocks of the page without skipped elements and templates, two line
-    ends between blocks. A page with an article has no text outside of it."""
+    ends between blocks. Where articles have most of the text that is left,
+    text outside of them is dropped."""
     root, found, _ = subtrees(html)
+    repeated = set()
     for element, digest in found:
-        element.skipped = element.skipped or digest in templates
-    texts: list[tuple[bool, str]] = []
-
-    def walk(element: Element) -> None:
+        if digest in templates:
+            if element.article and 2 * element.linked <= element.chars:
+                repeated.add(element)
+            else:
+                element.skipped = True
+    texts: list[tuple[bool, bool, str]] = []
+
+    def walk(element: Element, again: bool) -> None:
+        again = again or element in repeated
         for part in element.parts:
             if isinstance(part, str):
-                texts.append((element.article, part))
+                texts.append((element.article, again, part))
             elif not part.skipped:
-                walk(part)
-
-    walk(root)
-    within = any(article for article, _ in texts)
-    return "\n\n".join(text for article, text in texts if article or not within)
+                walk(part, again)
+
+    walk(root, False)
+    within = sum(len(text) for article, _, text in texts if article)
+    if 2 * sum(len(text) for _, again, text in texts if again) <= within:
+        texts = [t for t in texts if not t[1]]
+        within = sum(len(text) for article, _, text in texts if article)
+    mostly = 2 * within > sum(len(text) for _, _, text in texts)
+    return "\n\n".join(text for article, _, text in texts if article or not mostly)
 
 
 def site_templates(pages: DataFrame, share: float, least: int) -> DataFrame:

@@ -36,8 +36,20 @@ def test_templates_are_found_per_host(spark):
     assert found == {i: f"page {i}" for i in range(20)} | {20: "Best site\n\npage 20", 21: "Best site\n\npage 21", 22: ""}
 
 
+def test_templates_inside_articles_and_text_beside_teasers(spark):
+    page = "<main><p>Text number {0} of this site</p><div><p>Read our rules</p></div></main>"
+    beside = "<article>Teaser {0}</article><div>The main text of page {0}</div>"
+    rows = [(i, f"https://{h}.example/{i}", p.format(i)) for h, p in (("a", page), ("b", beside)) for i in range(20)]
+    found = {r.url: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert {found[f"https://a.example/{i}"] == f"Text number {i} of this site" for i in range(20)} == {True}
+    assert {found[f"https://b.example/{i}"] == f"Teaser {i}\n\nThe main text of page {i}" for i in range(20)} == {True}
+
+
 def test_copied_articles_stay(spark):
     page = "<body><nav>x</nav><article><p>The same article</p></article></body>"
     table = spark.createDataFrame([(i, "https://a.example/", page) for i in range(30)], "page_id long, url string, html string")
     assert {r.text for r in extract_main_text(table).collect()} == {"The same article"}
     assert extract_main_text(table.limit(0)).collect() == []
+    changed = [(i, "https://a.example/", page.replace("</article>", f"<p>{i}</p></article>")) for i in range(30)]
+    texts = {r.text for r in extract_main_text(spark.createDataFrame(changed, table.schema)).collect()}
+    assert texts == {f"The same article\n\n{i}" for i in range(30)}
