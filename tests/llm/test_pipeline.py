@@ -1,12 +1,24 @@
 """The pipeline's stages on the small tables."""
 
 import os
+import random
 
 import pytest
 
 corpus_pipeline = pytest.importorskip("corpus_pipeline")
 
 
+def test_rows_without_an_id_of_their_own(spark):
+    rng = random.Random(3)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4]), (2, texts[4]), (3, texts[5]), (None, "short")]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id long, text string, n_chars long")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "stage")
+    want = [(None, texts[0]), (None, texts[1]), (1, texts[2]), (1, texts[3]), (2, texts[4]), (3, texts[5])]
+    assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=repr) == sorted(want, key=repr)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stages(spark, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)
