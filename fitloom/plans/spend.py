@@ -114,7 +114,7 @@ def run_spend_regression(spark: SparkSession, input_path: str, target: str) -> S
     """Entry point: read customers with the declared schema, fit on the 75%
     split, write holdout predictions to `target` (fails if it exists) and
     report the coefficients and the holdout error summary."""
-    df = read_input(spark, input_path, SHOP_CUSTOMERS_SCHEMA)
+    df = read_input(spark, input_path, SHOP_CUSTOMERS_SCHEMA, multi_line=True)  # addresses hold line breaks
     fit = fit_spend(df)
     write_table(fit.holdout_predictions(), target)
     predictions = read_back(spark, target)

@@ -94,9 +94,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, declared: bool =
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_input(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_input(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = False) -> DataFrame:
     """Rows of a job's input with its declared schema: a header-row text export
-    if `path` ends in ``.csv`` (also compressed), else Parquet."""
+    if `path` ends in ``.csv`` (also compressed), else Parquet. `multi_line`:
+    fields of the export hold line breaks."""
     if path.rstrip("/").removesuffix(".gz").endswith(".csv"):
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, multi_line)
     return spark.read.schema(schema).parquet(path)

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.plans import spend
+from fitloom.sources.csv import write_csv
 from fitloom.sources.tables import read_table
 
 
@@ -55,6 +56,14 @@ def test_holdout_metrics_and_run_entry(spark, tables_dir, scratch):
         spend.run_spend_regression(spark, table_path(tables_dir, "shop_customers"), scratch + "/pred")
 
 
+def test_run_entry_reads_a_text_export(spark, tables_dir, scratch):
+    export = write_csv(read_table(spark, tables_dir, "shop_customers"), scratch + "/customers.csv")
+    run = spend.run_spend_regression(spark, export, scratch + "/pred")
+    direct = spend.spend_holdout_metrics(spark, tables_dir).first()
+    metrics = run.holdout_metrics.first()
+    assert metrics.n_rows == direct.n_rows and metrics.rmse == pytest.approx(direct.rmse)
+
+
 def test_cross_validation_pools_all_usable_rows(spark, tables_dir):
     out = {r.fold: r for r in spend.spend_cross_validation(spark, tables_dir).collect()}
     assert set(out) == {-1, 0, 1, 2, 3, 4}
