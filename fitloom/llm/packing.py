@@ -27,9 +27,12 @@ END_OF_DOCUMENT = 2
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
-def token_pieces(docs: DataFrame, length: int, vocabulary: str, with_ids: bool = False) -> DataFrame:
-    """Cut every document's ids, with an end mark, into pieces of at most
-    `length`. Null text counts as empty: one piece that holds the end mark."""
+def token_pieces(
+    docs: DataFrame, length: int, vocabulary: str, with_ids: bool = False, short_first: bool = False
+) -> DataFrame:
+    """Cut every document's ids, with an end mark, into pieces of `length`, the
+    last or, with `short_first`, the first one being shorter if need be. Null
+    text counts as empty: one piece that holds the end mark."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
@@ -40,8 +43,9 @@ def token_pieces(docs: DataFrame, length: int, vocabulary: str, with_ids: bool =
             rows: dict[str, list] = {k: [] for k in ("row", "start", "length", "crc", "tokens", "ids")}
             for row in range(block.num_rows):
                 own = np.append(ids[ends[row] : ends[row + 1]], END_OF_DOCUMENT).astype("<u4")
-                for at in range(0, len(own), length):
-                    piece = own[at : at + length]
+                first = (len(own) - 1) % length + 1 if short_first else length
+                for at in (0, *range(first, len(own), length)):
+                    piece = own[at : at + length if at else first]
                     values = (row, at, len(piece), zlib.crc32(piece.tobytes()), len(own), piece if with_ids else None)
                     for column, value in zip(rows.values(), values):
                         column.append(value)

@@ -1,8 +1,9 @@
 """Token ids of whole texts under a public vocabulary.
 
-These vocabularies never merge across white space, so a text's ids are its
-words' ids in a row. Each worker process keeps the ids of words it has met;
-only new words go through the tokenizer library.
+These vocabularies never merge across the end of a word, so a text's ids are
+its words' ids in a row. Each worker process keeps the ids of words it has met,
+in a few sorted arrays of bounded size; only new words go through the tokenizer
+library.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import chain
 
 import numpy as np
 
-from fitloom.llm.words import SPACED_WORD, Texts, Words, words_of
+from fitloom.llm.words import SPACE, SPACED_WORD, Texts, Words, words_of
 
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
@@ -66,6 +67,42 @@ class JsonVocabulary:
         return flat(found)
 
 
+class ByteVocabulary:
+    """A byte-level vocabulary file of the ``tokenizers`` library: white space
+    has tokens too."""
+
+    #: Bytes that end a character other than white space, ASCII ones and those
+    #: after the first byte of a two-byte letter.
+    SOLID = np.zeros(256, bool)
+    SOLID[0x21:0x7F] = True
+    PAIR = np.zeros(256, bool)
+    PAIR[0xC3:0xE0] = True
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def words(self, texts: Texts) -> Words:
+        """Words with the white space before them. Nothing is left out: what
+        ends a text, or isn't surely the end of a word, stays with its word."""
+        data = texts.data
+        solid = self.SOLID[data]
+        solid[1:] |= self.PAIR[data[:-1]]
+        start = np.flatnonzero(solid[:-1] & SPACE[data[1:]]) + 1
+        start = np.union1d(start, texts.bounds[:-1][np.diff(texts.bounds) > 0]).astype(np.int64)
+        end = np.append(start[1:], len(data))[: len(start)]
+        return Words(texts, start, end, texts.span_keys(start, end), np.searchsorted(start, texts.bounds))
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flat([e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+
+def json_vocabulary(path: str) -> JsonVocabulary | ByteVocabulary:
+    """The kind that fits a ``tokenizers`` file: one that normalises texts drops
+    their white space, one that doesn't keeps every byte."""
+    vocabulary = JsonVocabulary(path)
+    return vocabulary if vocabulary.tokenizer.normalizer else ByteVocabulary(vocabulary.tokenizer)
+
+
 class PieceVocabulary:
     """A ``sentencepiece`` model file."""
 
@@ -105,55 +142,45 @@ class RankVocabulary:
         return flat([self.encoding.encode_ordinary(" " + word) for word in words])
 
 
-class Growing:
-    """An array that grows at its end without being copied each time."""
-
-    def __init__(self, dtype: type):
-        self.room, self.size = np.zeros(1024, dtype), 0
-
-    def extend(self, values: np.ndarray) -> None:
-        size = self.size + len(values)
-        if size > len(self.room):
-            self.room = np.concatenate((self.room[: self.size], np.zeros(size, self.room.dtype)))
-        self.room[self.size : size] = values
-        self.size = size
-
-
 class WordIds:
-    """Ids of every word met so far, at most `most` words."""
+    """Ids of the words met so far, in about `room` bytes."""
 
-    def __init__(self, vocabulary, most: int = 1_500_000):
-        self.vocabulary, self.most = vocabulary, most
+    def __init__(self, vocabulary, room: int = 32 << 20):
+        self.vocabulary, self.room = vocabulary, room
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
-        self.start, self.count, self.ids = Growing(np.int64), Growing(np.int64), Growing(np.uint32)
+        self.keys, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.start, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words in a row, and how many ids each word has."""
         keys, first, which = np.unique(words.key, return_index=True, return_inverse=True)
-        listed = keys.tolist()
-        if len(self.known) + len(listed) > self.most:
+        if sum(a.nbytes for a in (self.keys, self.count, self.start, self.ids)) > self.room:
             self._forget()
-        new = [i for i, k in enumerate(listed) if k not in self.known]
-        if new:
+        at = np.searchsorted(self.keys, keys)
+        known = np.append(self.keys, np.uint64(0))[at] == keys
+        known &= at < len(self.keys)
+        if not known.all():
+            new = np.flatnonzero(~known)
             data, start, end = words.texts.data.tobytes(), words.start[first[new]].tolist(), words.end[first[new]].tolist()
             ids, count = self.vocabulary.encode([data[a:b].decode("utf-8", "replace") for a, b in zip(start, end)])
-            self.known.update(zip((listed[i] for i in new), range(self.start.size, self.start.size + len(new))))
-            self.start.extend(self.ids.size + np.cumsum(count) - count)
-            self.count.extend(count)
-            self.ids.extend(ids)
-        at = np.fromiter(map(self.known.__getitem__, listed), np.int64, len(listed))[which]
-        count = self.count.room[at]
-        return self.ids.room[ranges(self.start.room[at], count)], count
+            self.start = np.insert(self.start, at[new], len(self.ids) + np.cumsum(count) - count)
+            self.count = np.insert(self.count, at[new], count)
+            self.keys = np.insert(self.keys, at[new], keys[new])
+            self.ids = np.concatenate((self.ids, ids))
+            at = np.searchsorted(self.keys, keys)
+        at = at[which]
+        count = self.count[at]
+        return self.ids[ranges(self.start[at], count)], count
 
 
-@lru_cache(maxsize=4)
+@lru_cache(maxsize=2)
 def word_ids(path: str) -> WordIds:
-    """The process's word ids under the vocabulary file at `path`."""
+    """The process's word ids under the vocabulary file at `path`. Two files are
+    kept at a time, as no operator reads more at once."""
     kinds = {".model": PieceVocabulary, ".tiktoken": RankVocabulary}
-    return WordIds(kinds.get(os.path.splitext(path)[1], JsonVocabulary)(path))
+    return WordIds(kinds.get(os.path.splitext(path)[1], json_vocabulary)(path))
 
 
 def vocabulary_path(path: str | None, name: str) -> str:
