@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
+SPAN_BYTES = 1 << 19
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _ODD = np.uint64(0xBF58476D1CE4E5B9)
@@ -57,6 +58,15 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return both[0], both[1]
 
 
+def _keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
+    up, down = _powers(1 << max(20, len(data).bit_length()))
+    values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
+    values *= up[: len(values)]
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=total[1:])
+    return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64) * _MIX)
+
+
 @dataclass
 class Texts:
     """A block of texts: their bytes, and where each begins and ends."""
@@ -73,14 +83,16 @@ class Texts:
         return total[self.bounds[1:]] - total[self.bounds[:-1]]
 
     def span_keys(self, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-        """A 64-bit key of the bytes in each span; `lower` folds A-Z to a-z."""
-        n = 1 << max(10, int(len(self.data)).bit_length())
-        up, down = _powers(n)
-        values = (_LOWER_VALUES if lower else _BYTE_VALUES)[self.data]
-        values *= up[: len(values)]
-        total = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values, out=total[1:])
-        return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64) * _MIX)
+        """A 64-bit key of the bytes in each span, spans being in order; `lower`
+        folds A-Z to a-z. Works on half a megabyte of text, or one span, at a
+        time, as it needs twenty times the room."""
+        keys = np.empty(len(start), np.uint64)
+        cuts = np.append(np.searchsorted(start, np.arange(0, len(self.data), SPAN_BYTES)), len(start))
+        for first, last in zip(cuts[:-1], cuts[1:]):
+            if first < last:
+                data = self.data[start[first] : end[last - 1]]
+                keys[first:last] = _keys(data, start[first:last] - start[first], end[first:last] - start[first], lower)
+        return keys
 
     def spans(self, inside: np.ndarray, cut: tuple | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Begin and end of every maximal run of bytes for which `inside`
