@@ -7,6 +7,7 @@ overwrite an existing target: a second write fails and leaves the first intact.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,20 @@ def write_table(
     return target
 
 
+def require_absent(spark: SparkSession, target: str, fmt: str = "parquet") -> None:
+    """Raise FileExistsError if there is a table at `target` already, before any
+    work is done for it. Writing checks once more."""
+    if "/" in target:
+        try:
+            spark.read.format(fmt).load(target)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return
+    elif not spark.catalog.tableExists(target):
+        return
+    raise FileExistsError(f"{target} exists already")
+
+
 def read_back(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """Read a table written by :func:`write_table`."""
     return spark.read.format(fmt).load(target) if "/" in target else spark.table(target)
