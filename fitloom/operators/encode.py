@@ -61,6 +61,26 @@ def category_vocabulary(df: DataFrame, cols: list[str]) -> DataFrame:
     return ranked.withColumn("category_index", F.col("category_index").cast("int"))
 
 
+def vocabulary_features(rows: DataFrame, vocabulary: DataFrame, categorical: list[str], numeric: list[str]) -> DataFrame:
+    """Add `features`, an array of doubles: a block of indicators per categorical
+    column, then the numbers. A value outside its column's `vocabulary` (a stored
+    table as :func:`category_vocabulary` gives it) and null have zeros.
+
+    Values find their slots by a join per column, broadcast by Spark where the
+    vocabulary is small. Only the number of levels per column reaches the driver."""
+    levels = {r["column_name"]: r["count"] for r in vocabulary.groupBy("column_name").count().collect()}
+    blocks, columns = [], rows.columns
+    for i, column in enumerate(categorical):
+        own = vocabulary.where(F.col("column_name") == column).select(F.col("value").alias(f"_value{i}"), F.col("category_index").alias(f"_slot{i}"))
+        rows = rows.join(own, F.col(column) == F.col(f"_value{i}"), "left")
+        width, slot = F.lit(levels.get(column, 0)), F.col(f"_slot{i}")
+        zero = F.lit(0.0)
+        one_hot = F.concat(F.array_repeat(zero, slot), F.array(F.lit(1.0)), F.array_repeat(zero, width - slot - 1))
+        blocks.append(F.coalesce(one_hot, F.array_repeat(zero, width)))
+    numbers = F.array(*[F.col(c).cast("double") for c in numeric])
+    return rows.select(*columns, F.concat(*blocks, numbers).alias("features"))
+
+
 def label_indexer(label: str, output: str = "label") -> StringIndexer:
     """Class numbers for a text label: most frequent class 0, so with two
     classes class 1 is the rarer one."""

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 from pyspark.util import inheritable_thread_target
 
-from fitloom.sources.workspace import shared_dir
+from fitloom.operators.prepare import materialize
 
 
 # Distinct scores one range (one sorted window partition) should hold.
@@ -63,7 +63,6 @@ def roc_auc_table(
     same per-score counts, so no second pass over the scored rows is needed.
     Rows with a null score or a label other than 0/1 are ignored.
     """
-    spark = scored.sparkSession
     by = list(by)
     lab = F.col(label).cast("double")
     counts = (
@@ -74,9 +73,8 @@ def roc_auc_table(
             F.sum(F.when(lab == 0.0, 1).otherwise(0)).cast("long").alias("_neg"),
         )
     )
-    shared_dir(spark)
     # Cut lineage: the counts feed both the quantile pass and the sweep.
-    counts = counts.checkpoint(eager=True)
+    counts = materialize(counts)
 
     n = _range_count(counts, ranges)
     probs = [i / n for i in range(1, n)]
@@ -189,7 +187,7 @@ def cross_validate(
     folds: int,
     label: str,
     param_order: list,
-    parallelism: int = 8,
+    parallelism: int = 4,
     features: Pipeline | None = None,
 ) -> TuningResult:
     """k-fold cross-validation on a precomputed fold column, scored by exact
@@ -199,8 +197,8 @@ def cross_validate(
     `features`, when given, is an unfitted feature pipeline that does not
     depend on the candidates: it is fitted once per fold on that fold's
     training rows (and once on all rows for the refit), and the candidates
-    share its output. Each fold's rows are cached once, the candidates' fits
-    run concurrently as independent Spark jobs, and fold membership is a plain
+    share its output. Each fold's rows are cached once, `parallelism` fits run at
+    a time as independent Spark jobs, each with a copy of the training rows, and fold membership is a plain
     column filter, so no row leaves the JVM. `param_order` lists the Param
     objects whose values label each candidate.
     """

@@ -6,7 +6,8 @@
 * Logistic regression: ``quick`` fits in at most 10 iterations by iteratively
   reweighted least squares (Newton steps, which reach the maximum-likelihood
   fit in a handful of iterations), with a penalty that is only there to keep
-  a level seen in one class from running away; ``capped`` takes at most 10
+  a level seen in one class from running away, or with as little a penalty by
+  L-BFGS where the vectors are too wide for a slots x slots matrix; ``capped`` takes at most 10
   L-BFGS steps; ``ridge`` minimises
   mean log-loss + 0.0005 * sum((w_j * sd_j)^2) with the intercept free,
   which has one optimum, so it is run to convergence.
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,24 @@ def quick_logistic(features: str = "features", label: str = "label", max_iter: i
     )
 
 
+def wide_logistic(features: str = "features", label: str = "label") -> LogisticRegression:
+    """The quick model's counterpart for vectors of any width: what it aggregates
+    and sends to the driver is one number per slot."""
+    return LogisticRegression(
+        featuresCol=features, labelCol=label, regParam=STABILISER, maxIter=200, tol=1e-9, family="binomial"
+    )
+
+
+def fit_quick_logistic(
+    rows: DataFrame, features: str = "features", label: str = "label", widest: int = 4096
+) -> GeneralizedLinearRegressionModel | LogisticRegressionModel:
+    """Fit the quick model, or its counterpart to vectors of more than `widest`
+    slots. Output as :func:`class_columns` gives it."""
+    first = rows.select(features).first()
+    estimator = wide_logistic if first and first[0].size > widest else quick_logistic
+    return estimator(features, label).fit(rows)
+
+
 def class_columns(df: DataFrame) -> DataFrame:
     """Give a Newton fit's output the classifier columns: ``probability``
     vector [1 - p, p] and ``prediction`` (1 when p > 0.5, ties to 0)."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fitloom.sources.workspace import shared_dir
+from fitloom.sources.workspace import in_run, scratch_path, shared_dir
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -21,17 +21,26 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
+def stored(df: DataFrame, name: str = "rows") -> DataFrame:
+    """Write `df` once below the session's shared folder and read it back: what
+    follows neither repeats the work nor loses it with an executor, and Spark
+    knows its size."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and cut its lineage with a reliable checkpoint in the
-    shared folder.
+    """Compute `df` once and cut its lineage: with a table that ends with the
+    run, or outside of one with a reliable checkpoint in the shared folder.
 
     Model fitting reads its input many times (vocabularies, summaries,
-    optimiser passes, scoring); reading the checkpoint instead of repeating
+    optimiser passes, scoring); reading the copy instead of repeating
     the scan and the repeat-removal shuffle saves those passes, and a lost
-    executor costs a re-read of checkpoint files rather than a recomputation.
-    The checkpoint keeps the partitioning adaptive execution chose for the
-    last shuffle, so small inputs are not spread over many tiny tasks.
+    executor costs a re-read of files rather than a recomputation.
     """
+    if in_run():
+        return stored(df)
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 

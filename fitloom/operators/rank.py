@@ -5,7 +5,7 @@ group inside one task. Here the rows are range-partitioned on (g, o) instead,
 so a large group spans many tasks:
 
 1. range-partition on (g, o), sort inside each partition, and number rows in
-   that order; a checkpoint fixes partitions and numbers;
+   that order; a stored copy fixes partitions and numbers;
 2. per (group, partition): its row count and first number -- a table of at
    most groups x partitions rows;
 3. a running sum of those counts over the partitions of each group gives
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.sources.workspace import shared_dir
+from fitloom.operators.prepare import materialize
 
 
 def _partitions(df: DataFrame) -> int:
@@ -28,14 +28,12 @@ def _partitions(df: DataFrame) -> int:
 def ordered_index(df: DataFrame, by: list[str], order: list[Column], name: str = "index") -> DataFrame:
     """Add `name`: 0-based position of each row within its group of `by`
     under `order`, which should be a total order within the group."""
-    shared_dir(df.sparkSession)
     keys = [F.col(c) for c in by]
-    ranged = (
+    ranged = materialize(
         df.repartitionByRange(_partitions(df), *keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
     firsts = ranged.groupBy(*by, "_part").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_count"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -20,8 +20,10 @@ from fitloom.operators.prepare import column_roles, distinct_rows, materialize
 from fitloom.operators.split import hash_split
 from fitloom.sources.csv import read_csv
 from fitloom.sources.sinks import read_back, require_absent, write_table
+from fitloom.sources.workspace import tidy
 
 
+@tidy
 def run_table_classification(
     spark: SparkSession, path: str, target: str, key: str, label: str, left_out: Sequence[str] = (), multi_line: bool = False
 ) -> DataFrame:

@@ -33,7 +33,7 @@ from fitloom.operators.rank import ordered_index
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import CARD_FEATURES, CARD_TRANSACTIONS_SCHEMA, read_input, read_table, table_path
-from fitloom.sources.workspace import scratch_path
+from fitloom.sources.workspace import scratch_path, tidy
 
 SECONDS_PER_DAY = 86400
 TRAINING_DAYS = 10
@@ -251,6 +251,7 @@ def card_out_of_time_validation(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
+@tidy
 def run_fraud_scoring(spark: SparkSession, input_path: str, target: str) -> DataFrame:
     """Entry point: fit the ridge model on all labelled transactions, score
     those still unlabelled and write the scores to `target` (fails if it exists)."""
@@ -286,20 +287,22 @@ class CardTuning:
     candidates: DataFrame
 
 
-def tune_card_logistic(df: DataFrame) -> CardTuning:
+def tune_card_logistic(df: DataFrame, parallelism: int = 4) -> CardTuning:
     rows = model_rows(df, float32=True).withColumn("_fold", fold_of("txn_id", 2))
     lr = capped_logistic()
     result = cross_validate(
-        lr, logistic_grid(lr), rows, "_fold", 2, "label", [lr.regParam, lr.fitIntercept, lr.elasticNetParam]
+        lr, logistic_grid(lr), rows, "_fold", 2, "label", [lr.regParam, lr.fitIntercept, lr.elasticNetParam], parallelism
     )
     return CardTuning(result, result.candidates)
 
 
-def run_card_tuning(spark: SparkSession, input_path: str, target: str) -> CardTuning:
+@tidy
+def run_card_tuning(spark: SparkSession, input_path: str, target: str, parallelism: int = 4) -> CardTuning:
     """Entry point: two-fold search over the twelve candidates on 32-bit
-    inputs, best candidate refitted on all rows, candidates written to `target`."""
+    inputs, best candidate refitted on all rows, candidates written to `target`.
+    `parallelism` fits run at a time, each with a copy of its rows in memory."""
     df = one_per_key(read_input(spark, input_path, CARD_TRANSACTIONS_SCHEMA), ["txn_id"])
-    tuning = tune_card_logistic(df)
+    tuning = tune_card_logistic(df, parallelism)
     write_table(tuning.candidates, target)
     return CardTuning(tuning.result, read_back(spark, target))
 

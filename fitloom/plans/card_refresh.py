@@ -17,7 +17,7 @@ from fitloom.operators.prepare import one_per_key
 from fitloom.operators.saved import load_version, save_version, use_version, version_in_use
 from fitloom.plans.card import SECONDS_PER_DAY, fit_ridge, model_rows
 from fitloom.sources.tables import CARD_TRANSACTIONS_SCHEMA, read_input, table_path
-from fitloom.sources.workspace import scratch_path
+from fitloom.sources.workspace import scratch_path, tidy
 
 REPORT = "model string, n_train bigint, n_test bigint, auc double, log_loss double, in_use boolean"
 
@@ -67,6 +67,7 @@ def refresh_model(spark: SparkSession, rows: DataFrame, store: str, until_day: i
     return spark.createDataFrame(report, REPORT)
 
 
+@tidy
 def run_model_refresh(spark: SparkSession, input_path: str, store: str, first_days: int = 7, until_day: int = 12) -> DataFrame:
     """Entry point: refresh the fraud model in `store` from a table or export of
     transactions. A store without a model gets one of the first days."""

@@ -22,6 +22,7 @@ from fitloom.operators.encode import (
     label_indexer,
     stacked_values,
     value_counts,
+    vocabulary_features,
 )
 from fitloom.operators.models import array_col
 from fitloom.operators.prepare import (
@@ -30,13 +31,14 @@ from fitloom.operators.prepare import (
     distinct_rows,
     materialize,
     preview,
+    stored,
     where_not_null_sql,
 )
 from fitloom.operators.profile import normal_form
 from fitloom.operators.split import random_split_label, split_label
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_input, read_table, table_path
-from fitloom.sources.workspace import scratch_path
+from fitloom.sources.workspace import scratch_path, tidy
 
 # The text columns of a contact export, in schema order.
 TEXT_COLUMNS = ["job", "marital", "education", "default", "housing", "loan", "contact", "month", "poutcome", "deposit"]
@@ -155,18 +157,13 @@ def contact_feature_spec() -> FeatureSpec:
     return FeatureSpec(categorical=roles.categorical, numeric=roles.numeric, unseen="keep")
 
 
-def _contact_features(df: DataFrame):
+def contact_feature_table_from(df: DataFrame) -> DataFrame:
+    """Distinct rows with every number, and their features; category slots come
+    from all distinct rows."""
     spec = contact_feature_spec()
     base = distinct_rows(df.drop("month"))
-    model = spec.pipeline().fit(base)
-    usable = base.where(all_present(spec.numeric))
-    return spec, model, usable
-
-
-def contact_feature_table_from(df: DataFrame) -> DataFrame:
-    spec, model, usable = _contact_features(df)
-    out = model.transform(usable)
-    return out.select(*usable.columns, array_col("features"))
+    vocabulary = stored(category_vocabulary(base, spec.categorical), "vocabulary")
+    return vocabulary_features(base.where(all_present(spec.numeric)), vocabulary, spec.categorical, spec.numeric)
 
 
 def contact_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,6 +171,7 @@ def contact_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contact_feature_table_from(contacts(spark, tables_dir))
 
 
+@tidy
 def run_contact_feature_table(spark: SparkSession, input_path: str, target: str) -> DataFrame:
     """Entry point: read contacts (declared schema) from `input_path`, build the
     feature table and write it to `target` (fails if it exists)."""
@@ -292,6 +290,7 @@ def quarantine_flags(df: DataFrame, required: list[str] = QUARANTINE_REQUIRED) -
     return df.withColumn("missing", null_names(required)).withColumn("kept", F.size("missing") == 0)
 
 
+@tidy
 def run_null_quarantine(spark: SparkSession, input_path: str, clean_target: str, quarantine_target: str) -> DataFrame:
     """Entry point: write usable contacts to `clean_target` and the rest, with
     the names of their missing columns, to `quarantine_target`; returns the
@@ -567,6 +566,7 @@ def clean_text(value: Column) -> Column:
     return F.when(text != "", text)
 
 
+@tidy
 def run_clean_contacts(spark: SparkSession, input_path: str, clean_target: str, review_target: str) -> DataFrame:
     """Entry point: unify spellings, drop repeats, write ids with one version to
     `clean_target` and all versions of the others to `review_target`. Returns

@@ -22,7 +22,7 @@ from fitloom.operators.split import hash_split
 from fitloom.plans.contacts import default_labeled_rows
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, read_input, read_table, table_path
-from fitloom.sources.workspace import scratch_path
+from fitloom.sources.workspace import scratch_path, tidy
 
 PREDICTION_COLUMNS = ["id", "label", "features", "rawPrediction", "probability", "prediction"]
 
@@ -57,6 +57,7 @@ def numeric_forest_scored(spark: SparkSession, df: DataFrame) -> DataFrame:
     return forest().fit(train).transform(test)
 
 
+@tidy
 def run_default_forest_numeric(spark: SparkSession, input_path: str, target: str) -> ForestRun:
     """Entry point: SQL null check, seven numeric fields, forest, prediction
     table written to `target` (fails if it exists), test error reported."""
@@ -99,6 +100,7 @@ def mixed_forest_scored(df: DataFrame) -> DataFrame:
     return spec.pipeline(forest()).fit(train).transform(test)
 
 
+@tidy
 def run_default_forest_mixed(spark: SparkSession, input_path: str, target: str) -> ForestRun:
     """Entry point: encoded categories and numbers, forest, full prediction
     table with features written to `target` (fails if it exists), test error."""

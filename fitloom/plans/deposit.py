@@ -34,7 +34,7 @@ from fitloom.operators.models import (
     coefficient_table,
     forest,
     prediction_above,
-    quick_logistic,
+    fit_quick_logistic,
     ridge_logistic,
 )
 from fitloom.operators.prepare import column_roles, distinct_rows, materialize
@@ -42,7 +42,7 @@ from fitloom.operators.rank import ordered_index
 from fitloom.operators.split import fold_of, hash_split
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import BANK_CONTACTS_SCHEMA, BANK_LEADS_SCHEMA, read_input, read_table, table_path
-from fitloom.sources.workspace import scratch_path
+from fitloom.sources.workspace import scratch_path, tidy
 
 LABEL_SOURCE = "deposit"
 # Not model inputs: the row key, and the contact channel, call date and
@@ -87,8 +87,8 @@ def fit_deposit(df: DataFrame, estimator=None, unseen: str = "keep") -> DepositF
     # for the fit and release them after.
     encoded = encoder.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        est = estimator if estimator is not None else quick_logistic()
-        model = PipelineModel(stages=list(encoder.stages) + [est.fit(encoded)])
+        fitted = estimator.fit(encoded) if estimator is not None else fit_quick_logistic(encoded)
+        model = PipelineModel(stages=list(encoder.stages) + [fitted])
     finally:
         encoded.unpersist()
     return DepositFit(model, spec, train, test)
@@ -107,6 +107,7 @@ class DepositRun:
     training_accuracy: float | None
 
 
+@tidy
 def run_deposit_logistic(spark: SparkSession, input_path: str, target: str) -> DepositRun:
     """Entry point: fit the quick logistic model on the training split,
     write scored holdout rows (id, label, features, probability, prediction)
@@ -217,7 +218,7 @@ class DepositTuning:
     holdout_auc: DataFrame
 
 
-def tune_deposit_logistic(df: DataFrame) -> DepositTuning:
+def tune_deposit_logistic(df: DataFrame, parallelism: int = 4) -> DepositTuning:
     """Two-fold cross-validation inside the training rows (folds from a second
     hash of the id) over the twelve-candidate grid; each fit learns its own
     category slots. The best candidate is refitted on all training rows and
@@ -235,6 +236,7 @@ def tune_deposit_logistic(df: DataFrame) -> DepositTuning:
         2,
         "label",
         [lr.regParam, lr.fitIntercept, lr.elasticNetParam],
+        parallelism=parallelism,
         features=spec.pipeline(),
     )
     holdout = result.best_model.transform(test).select("label", class_one_probability().alias("p1"))
@@ -267,6 +269,7 @@ class LeadScoring:
     left_out: DataFrame
 
 
+@tidy
 def run_lead_scoring(
     spark: SparkSession, contacts_path: str, leads_path: str, target: str, left_out_target: str
 ) -> LeadScoring:

@@ -27,7 +27,7 @@ from fitloom.operators.prepare import distinct_rows, materialize
 from fitloom.operators.split import fold_of, hash_split, split_label
 from fitloom.sources.sinks import read_back, write_table
 from fitloom.sources.tables import SHOP_CUSTOMERS_SCHEMA, read_input, read_table, table_path
-from fitloom.sources.workspace import scratch_path
+from fitloom.sources.workspace import scratch_path, tidy
 
 # The four usage figures, in slot order, and the spend label.
 FEATURES = ["avg_session_length", "time_on_app", "time_on_website", "length_of_membership"]
@@ -110,6 +110,7 @@ class SpendRun:
     holdout_metrics: DataFrame
 
 
+@tidy
 def run_spend_regression(spark: SparkSession, input_path: str, target: str) -> SpendRun:
     """Entry point: read customers with the declared schema, fit on the 75%
     split, write holdout predictions to `target` (fails if it exists) and

@@ -3,7 +3,8 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from fitloom.operators.models import ridge_logistic
+from fitloom.operators.encode import FeatureSpec
+from fitloom.operators.models import class_columns, class_one_probability, fit_quick_logistic, ridge_logistic
 from fitloom.plans import deposit
 from tests.test_models import ridge_newton
 
@@ -127,3 +128,19 @@ def test_one_run_from_a_text_export_to_a_prediction_table(spark, tables_dir, scr
     run = deposit.run_deposit_logistic(spark, export, scratch + "/predictions")
     want = deposit.deposit_logistic_classification(spark, tables_dir)
     assert run.predictions.count() == want.count() and 0.5 < run.training_accuracy < 1
+
+
+def test_wide_vectors_are_fitted_without_a_matrix(spark, tables_dir):
+    """The two quick solvers agree, and the second has no limit of width."""
+    rows = deposit.labelled_rows(deposit.contacts(spark, tables_dir))
+    rows = deposit.deposit_spec().pipeline().fit(rows).transform(rows)
+    scored = [
+        class_columns(fit_quick_logistic(rows, widest=widest).transform(rows)).select("id", "duration", class_one_probability().alias(name))
+        for name, widest in (("narrow", 4096), ("wide", 1))
+    ]
+    far = scored[0].join(scored[1], ["id", "duration"]).where(F.abs(F.col("narrow") - F.col("wide")) > 0.05)
+    assert far.count() == 0
+
+    sparse = spark.range(6000).select(F.col("id").cast("string").alias("c"), (F.col("id") % 2).cast("double").alias("x"), (F.col("id") % 3 == 0).cast("double").alias("label"))
+    sparse = FeatureSpec(["c"], ["x"]).pipeline().fit(sparse).transform(sparse)
+    assert class_columns(fit_quick_logistic(sparse).transform(sparse)).where("prediction <> label").count() == 0
