@@ -67,6 +67,12 @@ class JsonVocabulary:
         return flat(found)
 
 
+#: How byte-level vocabularies write bytes: visible characters of Latin-1 as
+#: they are, the others as characters from U+0100 up.
+_VISIBLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {byte: 0x100 + i for i, byte in enumerate(b for b in range(0x100) if b not in _VISIBLE)}
+
+
 class ByteVocabulary:
     """A byte-level vocabulary file of the ``tokenizers`` library: white space
     has tokens too."""
@@ -87,13 +93,30 @@ class ByteVocabulary:
         data = texts.data
         solid = self.SOLID[data]
         solid[1:] |= self.PAIR[data[:-1]]
-        start = np.flatnonzero(solid[:-1] & SPACE[data[1:]]) + 1
-        start = np.union1d(start, texts.bounds[:-1][np.diff(texts.bounds) > 0]).astype(np.int64)
+        begins = np.zeros(len(data), bool)
+        begins[1:] = solid[:-1] & SPACE[data[1:]]
+        begins[texts.bounds[:-1][np.diff(texts.bounds) > 0]] = True
+        start = np.flatnonzero(begins)
         end = np.append(start[1:], len(data))[: len(start)]
         return Words(texts, start, end, texts.span_keys(start, end), np.searchsorted(start, texts.bounds))
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        return flat([e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+        """A space, Latin letters and marks after them go straight to the merges."""
+        found, other, merge = [[]] * len(words), [], self.tokenizer.model.tokenize
+        marks_ids: dict[str, list[int]] = {"": []}
+        for i, word in enumerate(words):
+            letters = word.rstrip(".,;:!?")
+            if word[0] == " " and letters[1:].isalpha() and max(letters) < "\u0250":
+                marks = word[len(letters) :]
+                if marks not in marks_ids:
+                    marks_ids[marks] = [t.id for t in merge(marks)]
+                spelled = letters[1:] if letters.isascii() else letters[1:].encode().decode("latin-1").translate(BYTE_LETTERS)
+                found[i] = [t.id for t in merge("\u0120" + spelled)] + marks_ids[marks]
+            else:
+                other.append(i)
+        for i, e in zip(other, self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)):
+            found[i] = e.ids
+        return flat(found)
 
 
 def json_vocabulary(path: str) -> JsonVocabulary | ByteVocabulary:

@@ -7,11 +7,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from fitloom.llm.best_fit import pack_whole_documents, plan_sequences
 from fitloom.llm.packing import END_OF_DOCUMENT
+from fitloom.llm.tokens import word_ids
+from fitloom.llm.words import texts_of
 
 
 @pytest.mark.parametrize("length", [50, 1024])
@@ -32,6 +35,19 @@ def test_ids_are_the_tokenizers_own(docs, rows, tokenizers_dir, length):
         assert [at for at, _ in sorted(own)] == ends[:-1].tolist() and ends[-1] <= length
 
 
+def test_words_are_encoded_as_in_their_texts(tokenizers_dir):
+    """Letters, marks, white space and control strings in every combination."""
+    path, rng = os.path.join(tokenizers_dir, "byte_bpe_50k.json"), random.Random(2)
+    parts = [" ", " ", " ", "\n", "\t", "\u00a0", "\u2003", "\u0085", "\x1c", "été", "Łódź", "word", "ªº", "I'll", "漢字", "🚀", "12", ".", "?!", ",", "'s", "<|endoftext|>", "ʰ"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 30))) for _ in range(4000)]
+    known = word_ids(path)
+    words = known.vocabulary.words(texts_of(pa.array(texts)))
+    ids, count = known.of(words)
+    ends = np.concatenate(([0], np.cumsum(count)))[words.first]
+    want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [e.ids for e in want]
+
+
 def laid_out(counts, capacity):
     """Every sequence's pieces (offset, length), as the runs have them."""
     runs, sequences, placed = plan_sequences(counts, capacity), defaultdict(list), Counter()
