@@ -16,6 +16,7 @@ from fitloom.llm.quality import quality_verdicts
 from fitloom.llm.substrings import remove_repeats
 from fitloom.llm.tables import partitions, stored
 from fitloom.sources.tables import read_table
+from fitloom.sources.workspace import own_scratch, scratch_path
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -83,8 +84,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the packed pieces."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+    """Apply all stages to the documents table; returns the packed pieces. What a
+    stage stores for itself is deleted when it ends, its result when all do."""
+    result = scratch_path(spark, "packed-corpus")
+    with own_scratch(spark):
+        docs = read_table(spark, sf_dir, "documents")
+        for name, stage in STAGES:
+            target = result if stage is STAGES[-1][1] else scratch_path(spark, name.replace(" ", "-"))
+            with own_scratch(spark):
+                stage(spark, docs, sf_dir).write.parquet(target)
+            docs = spark.read.parquet(target)
     return docs

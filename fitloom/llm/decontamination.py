@@ -12,7 +12,6 @@ segments.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from fitloom.sources.tables import read_table
 GAP = 64
 SEGMENT_BYTES = 4 << 20
 INDEX = "doc_ids array<bigint>, n_words array<int>, terms binary, starts binary, places binary"
+PARTS = "items array<string>, counts binary, keys binary"
 FOUND = "segment long, row int, doc_id long, n_words long, hits array<int>, items array<string>"
 
 
@@ -52,15 +52,34 @@ def index_postings(docs: DataFrame) -> DataFrame:
     return stored(index, "postings")
 
 
+def phrase_parts(benchmark: DataFrame, part_bytes: int) -> DataFrame:
+    """The words of all benchmark items as rows of PARTS, each of about
+    `part_bytes` of text; one row without items if there are none."""
+
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks(batches, "text", part_bytes):
+            own = words_of(texts_of(block.column("text")), ALNUM_WORD, lower=True)
+            items = pa.ListArray.from_arrays(pa.array([0, block.num_rows], pa.int32()), block.column("item_id"))
+            packed = [own.counts.astype(np.int64).tobytes(), own.key.tobytes()]
+            yield pa.RecordBatch.from_arrays([items, *(pa.array([p], pa.binary()) for p in packed)], names=["items", "counts", "keys"])
+
+    rows = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).where("text is not null")
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0]
+    if not size:
+        return rows.sparkSession.createDataFrame([([], b"", b"")], PARTS).withColumn("part", F.lit(0).cast("long"))
+    parts = rows.repartition(size // part_bytes + 1).mapInArrow(words, PARTS)
+    return stored(parts.withColumn("part", F.monotonically_increasing_id()), "benchmark-phrases")
+
+
 class Phrases:
     """Phrases to look up: their terms, padded with -1, and their items."""
 
-    def __init__(self, rows: list, size: int):
+    def __init__(self, items: list[str | None], counts: np.ndarray, keys: np.ndarray, size: int):
         found: dict[bytes, set[str | None]] = {}
-        for row in rows:
-            words = words_of(texts_of(pa.array([row.text], pa.string())), ALNUM_WORD, lower=True)
-            for at in range(max(1, len(words.key) - size + 1) if len(words.key) else 0):
-                found.setdefault(words.key[at : at + size].tobytes(), set()).add(row.item_id)
+        for item, end, count in zip(items, np.cumsum(counts).tolist(), counts.tolist()):
+            own = keys[end - count : end]
+            for at in range(max(1, count - size + 1) if count else 0):
+                found.setdefault(own[at : at + size].tobytes(), set()).add(item)
         self.items = list(found.values())
         self.size = np.array([len(p) // 8 for p in found], np.int64)
         self.terms, which = np.unique(np.frombuffer(b"".join(found), np.uint64), return_inverse=True)
@@ -92,14 +111,19 @@ def look_up(phrases: Phrases, terms: np.ndarray, starts: np.ndarray, places: np.
             yield p, left
 
 
-def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
-    """Every indexed document with its words inside a match of any phrase and
-    the items whose phrases match. slop=0: exact phrases; more: proximity."""
+def search(index: DataFrame, parts: DataFrame, size: int, slop: int = 0) -> DataFrame:
+    """Every indexed document and part of the benchmark, with the document's
+    words inside a match of any of the part's phrases and the items whose
+    phrases match. slop=0: exact phrases; more: proximity."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, phrases = None, None
         for batch in batches:
             for row in range(batch.num_rows):
                 own = {name: batch.column(name)[row] for name in batch.schema.names}
+                if own["part"] != part:
+                    packed = [np.frombuffer(own[c].as_py(), t) for c, t in (("counts", np.int64), ("keys", np.uint64))]
+                    part, phrases = own["part"], Phrases(own["items"].as_py(), *packed, size)
                 n_words = own["n_words"].values.to_numpy()
                 first = np.cumsum(n_words, dtype=np.int64) - n_words
                 begin = first + np.arange(len(first)) * GAP
@@ -127,23 +151,21 @@ def search(index: DataFrame, phrases: Phrases, slop: int = 0) -> DataFrame:
                     names=["segment", "row", "doc_id", "n_words", "hits", "items"],
                 )
 
-    return index.mapInArrow(find, FOUND)
+    # Spark broadcasts the parts if they are small; else segments and parts meet in blocks.
+    return index.crossJoin(parts).mapInArrow(find, FOUND)
 
 
 def benchmark_matches(
-    index: DataFrame, benchmark: DataFrame, size: int = 10, slop: int = 0, items_at_once: int = 20_000
+    index: DataFrame, benchmark: DataFrame, size: int = 10, slop: int = 0, part_bytes: int = 4 << 20
 ) -> DataFrame:
     """Match all runs of `size` words of every benchmark item; an item of fewer
     words is one phrase. Returns a row per indexed document: doc_id, n_words,
     hits (places of matched words) and items (sorted ids; items without an id
     count for hits alone).
 
-    The benchmark is read in parts of `items_at_once` items, so however many
-    there are, a task holds one part's phrases."""
-    rows = benchmark.select(F.col("item_id").cast("string"), "text").where("text is not null").toLocalIterator()
-    found = search(index, Phrases(list(islice(rows, items_at_once)), size), slop)
-    while part := list(islice(rows, items_at_once)):
-        found = found.union(search(index, Phrases(part, size), slop))
+    The benchmark is stored in parts of `part_bytes` of text, so however large
+    it is, a task holds one part's phrases."""
+    found = search(index, phrase_parts(benchmark, part_bytes), size, slop)
     merged = [F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("hits", "items")]
     return found.groupBy("segment", "row").agg(F.first("doc_id").alias("doc_id"), F.first("n_words").alias("n_words"), *merged).select(
         "doc_id", "n_words", F.array_sort("hits").alias("hits"), F.array_sort("items").alias("items")

@@ -15,20 +15,25 @@ LOW = 48
 PACKED = "bucket int, keys binary, owners binary, counts binary"
 
 
-def bits_for(tasks: int) -> int:
-    """Bits of a bucket number, for about two buckets a task."""
-    return min(15, max(3, int(2 * tasks - 1).bit_length()))
+#: Keys that a bucket holds on average, at most; one task sorts them.
+BUCKET_KEYS = 4 << 20
+
+
+def bits_for(tasks: int, keys: int) -> int:
+    """Bits of a bucket number, for two buckets a task or more, and buckets of a
+    bounded size however many keys there are."""
+    return max(3, (2 * tasks - 1).bit_length(), (keys // BUCKET_KEYS).bit_length())
 
 
 def packed(keys: np.ndarray, owner: np.ndarray, owners: np.ndarray, bits: int) -> list[pa.Array]:
     """Columns of PACKED: `owner` tells for every key its place in `owners`,
     and is ascending."""
-    keys = keys >> np.uint64(64 - LOW - bits)
-    bucket = (keys >> np.uint64(LOW)).astype(np.uint16)
+    bucket = (keys >> np.uint64(64 - bits)).astype(np.int32)
+    keys = keys >> np.uint64(max(0, 64 - LOW - bits))
     order = np.argsort(bucket, kind="stable")
     keys, bucket, owner = keys[order], bucket[order], owner[order]
     low = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : LOW // 8]
-    runs = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(bucket.astype(np.int32), prepend=-1)) if len(keys) else order
+    runs = np.flatnonzero(np.diff(owner, prepend=-1) | np.diff(bucket, prepend=-1)) if len(keys) else order
     counts = np.diff(np.append(runs, len(keys))).astype(np.uint32)
     present, first = np.unique(bucket, return_index=True)
     at, run_at = np.append(first, len(keys)), np.append(np.searchsorted(runs, first), len(runs))

@@ -68,10 +68,10 @@ def set_sizes(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sizes, "doc_id long, n_shingles long, class long")
 
 
-def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
+def shared_shingles(docs: DataFrame, size: int, shingles: int) -> DataFrame:
     """Per class: its shingles that other classes have too, and in how many
-    classes each occurs."""
-    bits = bits_for(partitions(docs.sparkSession))
+    classes each occurs. `shingles`: how many there are in all documents."""
+    bits = bits_for(partitions(docs.sparkSession), shingles)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", 4 << 20):
@@ -93,7 +93,7 @@ def shared_shingles(docs: DataFrame, size: int) -> DataFrame:
         number = np.repeat(number, number)
         key, owner, number = (x[number > 1] for x in (key, owner, number))
         order = np.argsort(owner, kind="stable")
-        key = key[order] | np.uint64(group[0].as_py() << 48)
+        key = key[order] | np.uint64((group[0].as_py() & 0xFFFF) << 48)
         return by_bucket(owner[order], key, number[order].astype(np.uint32))
 
     def by_bucket(owner: np.ndarray, key: np.ndarray, number: np.ndarray) -> pa.Table:
@@ -242,8 +242,9 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
     classes = sets.where("class is not null").groupBy("class", "n_shingles").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
     )
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
     shared = stored(
-        shared_shingles(docs, size).join(classes, "class").where(100 * F.col("n_shared") >= percent * F.col("n_shingles")),
+        shared_shingles(docs, size, shingles).join(classes, "class").where(100 * F.col("n_shared") >= percent * F.col("n_shingles")),
         "shared-shingles",
     )
     links = stored(verified_links(shared.join(candidate_blocks(shared, percent), "class"), percent), "similar-sets")

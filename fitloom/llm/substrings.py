@@ -108,7 +108,8 @@ def first_owners(key: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.nda
 def earliest_sources(docs: DataFrame, size: int) -> DataFrame:
     """Rows (late, early): `late` has a window whose first document is `early`,
     or, where blocks settled that between themselves, a document before it."""
-    bits = bits_for(partitions(docs.sparkSession))
+    characters = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = bits_for(partitions(docs.sparkSession), characters // 4)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text", 4 << 20):

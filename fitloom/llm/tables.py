@@ -5,15 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.sources.workspace import scratch_path
+from fitloom.operators.prepare import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` once below the session's shared folder and read it back: what
-    follows neither repeats the work nor loses it with an executor."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["partitions", "stored", "texts"]
 
 
 def texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -39,8 +39,8 @@ def test_equals_every_place(spark, docs, rows):
     index = index_postings(docs)
     want = every_place(rows, items)
     assert any(hits for _, _, hits, _ in want)
-    for at_once in (20_000, 2):
-        assert sorted(map(tuple, benchmark_matches(index, benchmark, items_at_once=at_once).collect()), key=repr) == want
+    for part_bytes in (4 << 20, 60):
+        assert sorted(map(tuple, benchmark_matches(index, benchmark, part_bytes=part_bytes).collect()), key=repr) == want
 
 
 def test_proximity(spark):

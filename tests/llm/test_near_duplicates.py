@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from fitloom.llm.exchange import BUCKET_KEYS, bits_for
 from fitloom.llm.graph import components
 from fitloom.llm.near_duplicates import near_duplicates, verified_links
 
@@ -38,6 +39,17 @@ def test_tiles_find_the_same_links(docs, rows, monkeypatch):
     assert sorted(map(tuple, near_duplicates(docs).collect()), key=repr) == all_pairs(rows)
 
 
+@pytest.mark.parametrize("bits", [3, 18])
+def test_number_of_buckets_changes_nothing(docs, rows, monkeypatch, bits):
+    monkeypatch.setattr("fitloom.llm.near_duplicates.bits_for", lambda tasks, keys: bits)
+    assert sorted(map(tuple, near_duplicates(docs).collect()), key=repr) == all_pairs(rows)
+
+
+def test_buckets_stay_small_however_many_keys():
+    for keys in (0, 10**6, 10**12, 10**15):
+        assert keys / 2 ** bits_for(200, keys) <= BUCKET_KEYS and 2 ** bits_for(200, keys) >= 400
+
+
 def test_empty_table(empty):
     assert near_duplicates(empty).collect() == []
 

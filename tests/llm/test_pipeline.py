@@ -19,6 +19,21 @@ def test_rows_without_an_id_of_their_own(spark):
     assert sorted(((r.doc_id, r.text) for r in docs.collect()), key=repr) == sorted(want, key=repr)
 
 
+def test_run_leaves_its_result_alone(spark, tmp_path):
+    """All stages at once, on the small tables and on empty ones."""
+    tables, before = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), spark.sparkContext.getCheckpointDir()
+    for name in ("documents", "benchmark"):
+        spark.read.parquet(f"{tables}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    try:
+        for i, (folder, some) in enumerate([(tables, True), (str(tmp_path), False)]):
+            spark.sparkContext.setCheckpointDir(f"{tmp_path}/shared{i}")
+            assert (corpus_pipeline.run(spark, folder).count() > 0) == some
+            left = {p.parent.name for p in (tmp_path / f"shared{i}").rglob("*.parquet") if p.is_file()}
+            assert len(left) == 1 and left.pop().startswith("packed-corpus")
+    finally:
+        spark.sparkContext.setCheckpointDir(before)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_stages(spark, folder):
     tables = os.path.join(os.environ["TEST_DATA_DIR"], folder)

@@ -33,6 +33,14 @@ def test_equals_every_window(docs, rows, size):
     assert found[None].n_removed == 0
 
 
+def test_number_of_buckets_changes_nothing(docs, monkeypatch):
+    found = []
+    for bits in (3, 18):
+        monkeypatch.setattr("fitloom.llm.substrings.bits_for", lambda tasks, keys: bits)
+        found.append(sorted(map(tuple, remove_repeats(docs).collect()), key=repr))
+    assert found[0] == found[1]
+
+
 def test_untouched_text_keeps_its_spacing(spark):
     text = " a  b\n\nc\t"
     assert remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text == text
