@@ -604,7 +604,8 @@ def lead_numeric_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
         n = [F.count("*").alias("contacts"), F.lit(0).cast("long").alias("leads")]
         return rows.groupBy("column_name", "value").agg(*(n if side == 0 else [n[1].alias("contacts"), n[0].alias("leads")]))
 
-    both = counts("bank_contacts", 0).union(counts("bank_leads", 1)).groupBy("column_name", "value").agg(
+    every = spark.createDataFrame([(c, None, 0, 0) for c in DRIFT_NUMBERS], "column_name string, value long, contacts long, leads long")
+    both = every.union(counts("bank_contacts", 0)).union(counts("bank_leads", 1)).groupBy("column_name", "value").agg(
         F.sum("contacts").alias("contacts"), F.sum("leads").alias("leads")
     )
     both = materialize(both.withColumn("range", F.shiftright("value", 10)))

@@ -35,3 +35,10 @@ def test_matches_sql(spark, name, sql, which):
 
     d = os.path.join(data_root(), which)
     assert_same(getattr(c, name)(spark, d), duck(d), sql)
+
+
+def test_drift_of_empty_tables_has_every_column(spark, tables_dir, scratch):
+    for name in ("bank_contacts", "bank_leads"):
+        read_table(spark, tables_dir, name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
+    rows = contacts.lead_numeric_drift(spark, scratch).collect()
+    assert {r.column_name for r in rows} == set(contacts.DRIFT_NUMBERS) and {r.n_contacts for r in rows} == {0}

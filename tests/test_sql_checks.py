@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from fitloom.plans import card, spend
+from fitloom.plans import card, card_breaches, spend
 from tests.conftest import data_root
 from tests.oracle import assert_same, duck
 
@@ -15,6 +15,7 @@ CASES = [
     (card.card_feature_vectors, card.FEATURE_VECTORS_SQL),
     (card.card_class_balance, card.CLASS_BALANCE_SQL),
     (card.card_invalid_feature_rows, card.INVALID_ROWS_SQL),
+    (card_breaches.card_breach_merchants, card_breaches.BREACH_MERCHANTS_SQL),
     (spend.shop_train_test_split, spend.SHOP_SPLIT_SQL),
     (spend.shop_feature_vectors, spend.SHOP_VECTORS_SQL),
 ]
