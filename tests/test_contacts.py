@@ -1,6 +1,7 @@
 import pytest
 
 from fitloom.plans import contacts as c
+from fitloom.sources.tables import read_table
 from tests.oracle import assert_same, duck
 
 ORACLE_CASES = [
@@ -40,5 +41,5 @@ def test_matches_sql(spark, name, sql, which):
 def test_drift_of_empty_tables_has_every_column(spark, tables_dir, scratch):
     for name in ("bank_contacts", "bank_leads"):
         read_table(spark, tables_dir, name).limit(0).write.parquet(f"{scratch}/{name}.parquet")
-    rows = contacts.lead_numeric_drift(spark, scratch).collect()
-    assert {r.column_name for r in rows} == set(contacts.DRIFT_NUMBERS) and {r.n_contacts for r in rows} == {0}
+    rows = c.lead_numeric_drift(spark, scratch).collect()
+    assert {r.column_name for r in rows} == set(c.DRIFT_NUMBERS) and {r.n_contacts for r in rows} == {0}
