@@ -566,16 +566,23 @@ def clean_text(value: Column) -> Column:
     return F.when(text != "", text)
 
 
+def clean_versions(df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unify the spellings of every text column and drop repeats. Returns the rows
+    of ids with one version, and all versions of the others."""
+    text = {c: clean_text(F.col(c)) for c in TEXT_COLUMNS if c in df.columns}
+    rows = materialize(distinct_rows(df.withColumns(text)))
+    several = rows.groupBy("id").count().where("count > 1").select("id")
+    return tuple(rows.join(several, "id", how).select(df.columns) for how in ("left_anti", "left_semi"))
+
+
 @tidy
 def run_clean_contacts(spark: SparkSession, input_path: str, clean_target: str, review_target: str) -> DataFrame:
     """Entry point: unify spellings, drop repeats, write ids with one version to
     `clean_target` and all versions of the others to `review_target`. Returns
     the clean rows."""
-    df = read_input(spark, input_path, BANK_CONTACTS_SCHEMA)
-    rows = materialize(distinct_rows(df.withColumns({c: clean_text(F.col(c)) for c in TEXT_COLUMNS})))
-    several = rows.groupBy("id").count().where("count > 1").select("id")
-    write_table(rows.join(several, "id", "left_anti").select(df.columns), clean_target)
-    write_table(rows.join(several, "id", "left_semi").select(df.columns), review_target)
+    clean, conflicting = clean_versions(read_input(spark, input_path, BANK_CONTACTS_SCHEMA))
+    write_table(clean, clean_target)
+    write_table(conflicting, review_target)
     return read_back(spark, clean_target)
 
 
