@@ -26,7 +26,7 @@ from fitloom.sources.tables import read_table
 
 SHINGLE = 5
 PERCENT = 75
-#: Classes that are compared in one go; larger blocks are cut into tiles.
+#: Classes of a tile. Those of one tile, or of two, are compared in one go.
 TILE = 1024
 
 
@@ -69,8 +69,9 @@ def set_sizes(docs: DataFrame, size: int) -> DataFrame:
 
 
 def shared_shingles(docs: DataFrame, size: int, shingles: int) -> DataFrame:
-    """Per class: its shingles that other classes have too, and in how many
-    classes each occurs. `shingles`: how many there are in all documents."""
+    """Per class: its shingles that other classes have too, in how many classes
+    each occurs, and the least of their hashes, which similar classes are likely
+    to have in common. `shingles`: how many there are in all documents."""
     bits = bits_for(partitions(docs.sparkSession), shingles)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,14 +114,16 @@ def shared_shingles(docs: DataFrame, size: int, shingles: int) -> DataFrame:
         ends = np.append(first, len(owner))
         cut = [[x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])] for x in (key, number)]
         count = pa.array(np.diff(ends), pa.int64())
-        return pa.table([pa.array(own), count, *(pa.array(c, pa.binary()) for c in cut)], names=["class", "n_shared", "keys", "numbers"])
+        least = np.minimum.reduceat(mix(key), first).view(np.int64) if len(key) else np.zeros(0, np.int64)
+        return pa.table([pa.array(own), count, pa.array(least), *(pa.array(c, pa.binary()) for c in cut)], names=SHARED)
 
     counted = docs.mapInArrow(deal, PACKED).groupBy("bucket").applyInArrow(
         count, "class_bucket long, owners binary, keys binary, numbers binary"
     )
-    return counted.groupBy("class_bucket").applyInArrow(gather, "class long, n_shared long, keys binary, numbers binary")
+    return counted.groupBy("class_bucket").applyInArrow(gather, "class long, n_shared long, least long, keys binary, numbers binary")
 
 
+SHARED = ["class", "n_shared", "least", "keys", "numbers"]
 PACKED_NAMES = ["bucket", "keys", "owners", "counts"]
 BY_CLASS = ["class_bucket", "owners", "keys", "numbers"]
 
@@ -147,28 +150,40 @@ def prefixes(values: np.ndarray, owner: np.ndarray, length: np.ndarray) -> np.nd
     return order[ranges(np.cumsum(count) - count, length)]
 
 
-def candidate_blocks(classes: DataFrame, percent: int) -> DataFrame:
-    """Put classes that may be linked, directly or through others, in one
-    block: those whose prefixes meet under the first order. (class, block)"""
+def tiled(classes: DataFrame, tile: int) -> DataFrame:
+    """Put every class in a tile of about `tile` classes at most, with those that
+    have the same least hash. Too many of those are dealt to several tiles."""
+    number = 2 * classes.count() // tile + 1
+    classes = classes.withColumn("bucket", F.pmod("least", F.lit(number)))
+    parts = classes.groupBy("bucket").agg(F.ceil(F.count("*") / tile).alias("parts")).where("parts > 1")
+    part = F.pmod(F.hash("class"), F.coalesce("parts", F.lit(1)))
+    return classes.join(stored(parts, "large-tiles"), "bucket", "left").withColumn("tile", F.col("bucket") + number * part)
+
+
+def meetings(classes: DataFrame, percent: int) -> DataFrame:
+    """Which tiles have a candidate for a class, that is another class whose prefix
+    meets its own under the first order: rows (class, tile, other)."""
 
     def first_prefix(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, numbers = (joined(batch.column(c), t) for c, t in (("keys", np.uint64), ("numbers", np.uint32)))
-            n, shared, own = (batch.column(c).to_numpy() for c in ("n_shingles", "n_shared", "class"))
+            n, shared, own, tile = (batch.column(c).to_numpy() for c in ("n_shingles", "n_shared", "class", "tile"))
             length = prefix_length(n, shared, percent)
             at = prefixes(next(orders(keys, numbers)), np.repeat(np.arange(len(n)), shared), length)
-            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(own, length)), pa.array(keys[at].view(np.int64))], names=["a", "key"])
+            columns = np.repeat(own, length), np.repeat(tile, length), keys[at].view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["class", "tile", "key"])
 
-    entries = classes.mapInArrow(first_prefix, "a long, key long")
-    least = entries.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("most")).where("b < most")
-    return components(entries.join(least, "key").select("a", "b")).select(
-        F.col("node").alias("class"), F.col("component").alias("block")
-    )
+    # Dealt by key once, for the count and for the join.
+    entries = classes.mapInArrow(first_prefix, "class long, tile long, key long").repartition("key")
+    places = entries.groupBy("key", F.col("tile").alias("other")).agg(F.min("class").alias("low"), F.max("class").alias("high"))
+    candidates = entries.join(places, "key").where("low <> class or high <> class")
+    return candidates.select("class", "tile", "other").distinct()
 
 
 def linked(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """For the classes of one tile, or across two: how many documents each is
-    linked with here, and the smallest class that links connect it to."""
+    linked with here, and the smallest class that links connect it to. A class is
+    compared with those that an index of the first prefixes names."""
     n, shared, own, side, copies = (rows.column(c).to_numpy() for c in ("n_shingles", "n_shared", "class", "tile", "copies"))
     keys, numbers = (joined(rows.column(c), t) for c, t in (("keys", np.uint64), ("numbers", np.uint32)))
     owner = np.repeat(np.arange(len(n)), shared)
@@ -176,16 +191,22 @@ def linked(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
     start, length = np.cumsum(shared) - shared, prefix_length(n, shared, percent)
     prefix_start = np.cumsum(length) - length
     filters = [key[prefixes(values, owner, length)] for values in orders(keys, numbers)]
+    has_key = np.repeat(np.arange(len(n)), length)[np.argsort(filters[0], kind="stable")]
+    holders = np.bincount(filters[0], minlength=len(names))
+    first_holder = np.cumsum(holders) - holders
     across = len(np.unique(side)) > 1
     links, least = np.zeros(len(n), np.int64), own.copy()
     mark = np.zeros(len(names), np.int32)
     for x in range(len(n) - 1):
-        rest = np.arange(x + 1, len(n))
+        own_prefix = filters[0][prefix_start[x] : prefix_start[x] + length[x]]
+        candidate = np.zeros(len(n), bool)
+        candidate[has_key[ranges(first_holder[own_prefix], holders[own_prefix])]] = True
+        rest = np.flatnonzero(candidate[x + 1 :]) + x + 1
         rest = rest[100 * np.minimum(n[rest], n[x]) >= percent * np.maximum(n[rest], n[x])]
         if across:
             rest = rest[side[rest] != side[x]]
-        for own_prefix in filters:
-            rest = rest[_overlaps(mark, own_prefix, prefix_start, length, x, rest) > 0]
+        for prefix in filters[1:]:
+            rest = rest[_overlaps(mark, prefix, prefix_start, length, x, rest) > 0]
         both = _overlaps(mark, key, start, shared, x, rest)
         rest = rest[100 * both >= percent * (n[x] + n[rest] - both)]
         if len(rest):
@@ -209,24 +230,25 @@ def _overlaps(mark: np.ndarray, keys: np.ndarray, start: np.ndarray, length: np.
 
 
 def verified_links(classes: DataFrame, percent: int, tile: int = TILE) -> DataFrame:
-    """Compare the classes of every block: rows (a, b, links), b being the
-    smallest class that a is connected to in that comparison. A block of many
-    classes is cut into tiles and every two tiles meet in a task of their own."""
-    sizes = classes.groupBy("block").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
-    tiles = classes.join(sizes, "block").withColumn("tile", F.pmod(F.hash("class"), "tiles"))
-    tiles = tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    meeting = F.xxhash64("block", F.least("tile", "other"), F.greatest("tile", "other"))
-    tasks = 8 * partitions(classes.sparkSession)
+    """Compare every class with its candidates: rows (a, b, links), b being the
+    smallest class that a is connected to in that comparison. A class is sent to
+    the tiles that have a candidate for it, so the work follows the candidates."""
+    classes = tiled(classes, tile)
+    met = stored(meetings(classes, percent), "meetings")
+    tasks = max(8 * partitions(classes.sparkSession), met.count() // (4 * tile))
+    meeting = F.xxhash64(F.least("tile", "other"), F.greatest("tile", "other"))
+    met = met.select("class", "tile", meeting.alias("meeting")).withColumn("task", F.pmod("meeting", F.lit(tasks)))
+    sets = classes.select("class", "n_shingles", "n_shared", "copies", "keys", "numbers")
 
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("meeting")
         at = np.append(np.unique(rows.column("meeting").to_numpy(), return_index=True)[1], rows.num_rows)
         found = [linked(rows.slice(a, b - a), percent) for a, b in zip(at[:-1], at[1:])]
         links, least = (np.concatenate(x) for x in zip(*found))
-        return pa.table([rows.column("class"), pa.array(least), pa.array(links)], names=["a", "b", "links"])
+        found = pa.table([rows.column("class"), pa.array(least), pa.array(links)], names=["a", "b", "links"])
+        return found.filter(pa.array(links > 0))
 
-    tiles = tiles.withColumn("meeting", meeting).withColumn("task", F.pmod("meeting", F.lit(tasks))).drop("block", "tiles", "other")
-    return tiles.groupBy("task").applyInArrow(compare, "a long, b long, links long")
+    return sets.join(met, "class").groupBy("task").applyInArrow(compare, "a long, b long, links long")
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
@@ -247,7 +269,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         shared_shingles(docs, size, shingles).join(classes, "class").where(100 * F.col("n_shared") >= percent * F.col("n_shingles")),
         "shared-shingles",
     )
-    links = stored(verified_links(shared.join(candidate_blocks(shared, percent), "class"), percent), "similar-sets")
+    links = stored(verified_links(shared, percent), "similar-sets")
     groups = components(links.select("a", "b"))
     near = links.groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("near"))
     placed = classes.join(near, "class", "left").join(groups.withColumnRenamed("node", "class"), "class", "left").select(

@@ -1,5 +1,6 @@
 """The join against a comparison of all pairs."""
 
+import random
 import re
 from collections import Counter
 
@@ -7,7 +8,8 @@ import pytest
 
 from fitloom.llm.exchange import BUCKET_KEYS, bits_for
 from fitloom.llm.graph import components
-from fitloom.llm.near_duplicates import near_duplicates, verified_links
+from fitloom.llm.near_duplicates import meetings, near_duplicates, set_sizes, shared_shingles, tiled, verified_links
+from tests.llm.texts import prose
 
 
 def shingles(text):
@@ -50,6 +52,21 @@ def test_buckets_stay_small_however_many_keys():
         assert keys / 2 ** bits_for(200, keys) <= BUCKET_KEYS and 2 ** bits_for(200, keys) >= 400
 
 
+def test_stock_sentences_meet_only_their_candidates(spark):
+    """Texts that a chain of common sentences connects aren't all compared."""
+    rng = random.Random(3)
+    stock = [prose(rng, 30, 10**6) for _ in range(120)]
+    rows = [(i, " ".join(rng.sample(stock, 3))) for i in range(400)]
+    rows += [(i, rows[i - 400][1] + "end") for i in range(400, 420)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, near_duplicates(docs).collect()), key=repr) == all_pairs(rows)
+
+    sets = set_sizes(docs, 5).groupBy("class", "n_shingles").count()
+    classes = shared_shingles(docs, 5, 10**5).join(sets, "class").where("100 * n_shared >= 75 * n_shingles")
+    n = classes.count()
+    assert 0 < meetings(tiled(classes, 4), 75).count() < n * (n // 4) / 4
+
+
 def test_empty_table(empty):
     assert near_duplicates(empty).collect() == []
 
