@@ -26,8 +26,9 @@ from fitloom.llm.words import Words, blocks, texts_of, words_of
 from fitloom.sources.tables import read_table
 
 WINDOW = 13
-#: Documents matched in one task.
-SHARD = 512
+#: Bytes of the documents matched in one task and of their sources, on average
+#: at most. A document isn't divided, nor are its sources.
+SHARD_BYTES = 2 << 20
 REST = "doc_id long, n_words long, n_removed long, text string"
 
 
@@ -200,6 +201,15 @@ def rest(ids: pa.Array, words: Words, removed: np.ndarray) -> list[pa.Array]:
     return [ids, pa.array(words.counts, pa.int64()), pa.array(np.diff(total[words.first]), pa.int64()), without(words, removed)]
 
 
+def with_weights(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Per document with a source: its earliest one as `home`, and as `weight` the
+    bytes that matching it takes, its own and those of all its sources."""
+    sizes = docs.where("doc_id is not null").groupBy("doc_id").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1).alias("bytes"))
+    sizes = stored(sizes, "text-sizes")
+    sources = pairs.join(sizes, pairs["early"] == sizes["doc_id"]).groupBy("late").agg(F.min("early").alias("home"), F.sum("bytes").alias("others"))
+    return sources.join(sizes, sources["late"] == sizes["doc_id"]).select("late", "home", (F.col("bytes") + F.col("others")).alias("weight"))
+
+
 def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     """Remove every word inside `size` words in a row that a document with a
     smaller doc_id has as well, all judged on the texts as given.
@@ -209,9 +219,9 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW) -> DataFrame:
     from each other."""
     docs = texts(docs)
     pairs = stored(earliest_sources(docs, size), "repeat-sources")
-    late = stored(pairs.groupBy("late").agg(F.min("early").alias("home")), "repeat-homes")
-    shards = late.count() // SHARD + 1
-    parts = late.groupBy("home").agg(F.ceil(F.count("*") / SHARD).alias("parts"))
+    late = stored(with_weights(docs, pairs), "repeat-homes")
+    shards = (late.agg(F.sum("weight")).first()[0] or 0) // SHARD_BYTES + 1
+    parts = late.groupBy("home").agg(F.ceil(F.sum("weight") / SHARD_BYTES).alias("parts"))
     shard = F.pmod(F.xxhash64("home", F.pmod(F.hash("late"), "parts")), F.lit(shards))
     late = late.join(parts, "home").select("late", shard.alias("shard"))
     none = F.lit(None).cast("long")

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from fitloom.llm.substrings import SuffixAutomaton, remove_repeats
+from fitloom.llm.substrings import SuffixAutomaton, remove_repeats, with_weights
 
 
 def kept_words(rows, size):
@@ -41,6 +41,20 @@ def test_number_of_buckets_changes_nothing(docs, monkeypatch):
     assert found[0] == found[1]
 
 
+def test_size_of_shards_changes_nothing(docs, monkeypatch):
+    found = []
+    for size in (500, 1 << 30):
+        monkeypatch.setattr("fitloom.llm.substrings.SHARD_BYTES", size)
+        found.append(sorted(map(tuple, remove_repeats(docs).collect()), key=repr))
+    assert found[0] == found[1]
+
+
+def test_weight_counts_a_document_and_its_sources(spark):
+    docs = spark.createDataFrame([(1, "a" * 9), (2, "b" * 99), (3, "c" * 999), (4, None)], "doc_id long, text string")
+    pairs = spark.createDataFrame([(3, 1), (3, 2), (4, 2)], "late long, early long")
+    assert sorted(map(tuple, with_weights(docs, pairs).collect())) == [(3, 1, 1110), (4, 2, 101)]
+
+
 def test_untouched_text_keeps_its_spacing(spark):
     text = " a  b\n\nc\t"
     assert remove_repeats(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text == text
