@@ -27,8 +27,9 @@ from fitloom.sources.tables import read_table
 
 WINDOW = 13
 #: Bytes of the documents matched in one task and of their sources, on average
-#: at most. A document isn't divided, nor are its sources.
-SHARD_BYTES = 2 << 20
+#: at most; an automaton takes some sixty times that. A document isn't divided,
+#: nor are its sources.
+SHARD_BYTES = 1 << 20
 REST = "doc_id long, n_words long, n_removed long, text string"
 
 
