@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from fitloom.llm.exchange import PACKED, bits_for, joined, packed, unpacked
 from fitloom.llm.graph import components
 from fitloom.llm.tables import partitions, stored, texts
-from fitloom.llm.tokens import ranges
+from fitloom.llm.tokens import ranges, release_vocabularies
 from fitloom.llm.words import Words, blocks, mix, texts_of, words_of
 from fitloom.sources.tables import read_table
 
@@ -57,6 +57,7 @@ def set_sizes(docs: DataFrame, size: int) -> DataFrame:
     """Per document: how many shingles it has, and the class of its set."""
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_vocabularies()
         for block in blocks(batches, "text"):
             owner, _, sets = shingle_sets(words_of(texts_of(block.column("text")), lower=True), size)
             count = np.bincount(owner, minlength=block.num_rows)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fitloom.llm.exchange import PACKED, bits_for, joined, packed, unpacked
 from fitloom.llm.tables import partitions, stored, texts
-from fitloom.llm.tokens import ranges
+from fitloom.llm.tokens import ranges, release_vocabularies
 from fitloom.llm.words import Words, blocks, texts_of, words_of
 from fitloom.sources.tables import read_table
 
@@ -114,6 +114,7 @@ def earliest_sources(docs: DataFrame, size: int) -> DataFrame:
     bits = bits_for(partitions(docs.sparkSession), characters // 4)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_vocabularies()
         for block in blocks(batches, "text", 4 << 20):
             words = words_of(texts_of(block.column("text")))
             at, key = words.runs(size)

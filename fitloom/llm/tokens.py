@@ -206,6 +206,13 @@ def word_ids(path: str) -> WordIds:
     return WordIds(kinds.get(os.path.splitext(path)[1], json_vocabulary)(path))
 
 
+def release_vocabularies() -> None:
+    """Give back the room of vocabularies that an earlier stage left in this
+    process. Spark reuses workers, so tasks that need room and no vocabulary
+    call this first."""
+    word_ids.cache_clear()
+
+
 def vocabulary_path(path: str | None, name: str) -> str:
     """`path`, or the file `name` in the folder that TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
