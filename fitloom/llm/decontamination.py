@@ -24,7 +24,7 @@ from fitloom.sources.tables import read_table
 
 #: Unused places between two documents of a segment, so that no phrase spans them.
 GAP = 64
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 2 << 20
 INDEX = "doc_ids array<bigint>, n_words array<int>, terms binary, starts binary, places binary"
 PARTS = "items array<string>, counts binary, keys binary"
 FOUND = "segment long, row int, doc_id long, n_words long, hits array<int>, items array<string>"
