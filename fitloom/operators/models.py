@@ -12,12 +12,20 @@
   mean log-loss + 0.0005 * sum((w_j * sd_j)^2) with the intercept free,
   which has one optimum, so it is run to convergence.
 * Random forest: 10 trees, depth 5, 32 bins, Gini, bootstrap samples and
-  square-root feature subsets, with a fixed seed.
+  square-root feature subsets, with a fixed seed; its rows are spread so that
+  no task holds too many slots.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+import math
+
+from pyspark.ml.classification import (
+    LogisticRegression,
+    LogisticRegressionModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel, LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +35,8 @@ from pyspark.sql import functions as F
 # so a weight of 0.0005 on the squared standardised coefficients is 0.001.
 RIDGE_REG_PARAM = 0.001
 FOREST_SEED = 1
+# Vector slots of a forest's training rows per task, 4 bytes each.
+SLOTS_PER_TASK = 16_000_000
 
 
 def least_squares(features: str = "features", label: str = "label") -> LinearRegression:
@@ -119,8 +129,31 @@ def ridge_logistic(
     )
 
 
+def spread_rows(rows: DataFrame, features: str, label: str) -> DataFrame:
+    """The two columns, in enough partitions for each to have at most about
+    SLOTS_PER_TASK slots; as they are if one partition could have them all.
+
+    Rows are sorted within partitions, so that a partition that is read again has
+    the same order and a forest draws the same samples from it."""
+    first = rows.select(features).first()
+    tasks = math.ceil(rows.count() * first[0].size / SLOTS_PER_TASK) if first else 0
+    if tasks <= 1:
+        return rows
+    tasks = max(tasks, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.select(features, label).repartition(tasks).sortWithinPartitions(F.xxhash64(features, label))
+
+
+class SpreadForestClassifier(RandomForestClassifier):
+    """A random forest for wide vectors. Training keeps a number for every slot of
+    every row, also where the vectors are sparse, so partitions that are small as
+    a table can be gigabytes there."""
+
+    def _fit(self, dataset: DataFrame) -> RandomForestClassificationModel:
+        return super()._fit(spread_rows(dataset, self.getFeaturesCol(), self.getLabelCol()))
+
+
 def forest(features: str = "features", label: str = "label", seed: int = FOREST_SEED) -> RandomForestClassifier:
-    return RandomForestClassifier(
+    return SpreadForestClassifier(
         featuresCol=features,
         labelCol=label,
         numTrees=10,

@@ -51,3 +51,23 @@ def test_ridge_logistic_reaches_the_unique_optimum(spark):
     w, b = ridge_newton(x, y)
     assert list(model.coefficients) == pytest.approx(list(w), abs=1e-4)
     assert model.intercept == pytest.approx(b, abs=1e-4)
+
+
+def test_forest_rows_are_spread_by_their_slots(spark, monkeypatch):
+    from fitloom.operators import models
+
+    monkeypatch.setattr(models, "SLOTS_PER_TASK", 1000, raising=False)
+    df = spark.range(0, 400, 1, 1).selectExpr("double(id % 7) AS a", "double(id % 5) AS b", "double(id % 3 = 0) AS label")
+    df = df.selectExpr("*", *[f"0.0 AS c{i}" for i in range(30)])
+    df = FeatureSpec(categorical=[], numeric=[c for c in df.columns if c != "label"]).pipeline().fit(df).transform(df)
+    context = spark.sparkContext
+    context.setJobGroup("wide-forest", "forest on wide vectors")
+    try:
+        model = models.forest().fit(df)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("wide-forest") for s in tracker.getJobInfo(j).stageIds]
+    trained = [s.numTasks for s in stages if s and "RandomForest" in s.name and "mapPartitions" in s.name]
+    assert trained and min(trained) >= 400 * 32 // 1000
+    assert model.getNumTrees == 10 and model.numFeatures == 32
