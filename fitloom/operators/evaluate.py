@@ -213,8 +213,10 @@ def cross_validate(
             if features is not None:
                 encoder = features.fit(train)
                 train, valid = encoder.transform(train), encoder.transform(valid)
-            train = train.persist(StorageLevel.MEMORY_AND_DISK)
-            valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
+            # Fits and scores need no other columns, which would fill the cache.
+            used = [estimator.getFeaturesCol(), label]
+            train = train.select(used).persist(StorageLevel.MEMORY_AND_DISK)
+            valid = valid.select(used).persist(StorageLevel.MEMORY_AND_DISK)
 
             def score(i: int, train=train, valid=valid) -> float:
                 model = estimator.fit(train, grid[i])

@@ -57,9 +57,11 @@ def with_vectors(rows: DataFrame, float32: bool = False) -> DataFrame:
     return assembler.transform(rows).withColumn("label", F.col("class").cast("double"))
 
 
-def model_rows(df: DataFrame, float32: bool = False) -> DataFrame:
-    """Labelled transactions with valid inputs, vectorised, computed once."""
-    return materialize(with_vectors(df.where(valid_inputs() & F.col("class").isNotNull()), float32))
+def model_rows(df: DataFrame, float32: bool = False, only: list[str] | None = None) -> DataFrame:
+    """Labelled transactions with valid inputs, vectorised, computed once; with
+    the columns in `only`, if given, to store no number twice."""
+    rows = with_vectors(df.where(valid_inputs() & F.col("class").isNotNull()), float32)
+    return materialize(rows.select(only) if only else rows)
 
 
 # --- keys, repeats, casts and vectors -------------------------------------------
@@ -288,7 +290,7 @@ class CardTuning:
 
 
 def tune_card_logistic(df: DataFrame, parallelism: int = 4) -> CardTuning:
-    rows = model_rows(df, float32=True).withColumn("_fold", fold_of("txn_id", 2))
+    rows = model_rows(df, True, ["txn_id", "features", "label"]).withColumn("_fold", fold_of("txn_id", 2))
     lr = capped_logistic()
     result = cross_validate(
         lr, logistic_grid(lr), rows, "_fold", 2, "label", [lr.regParam, lr.fitIntercept, lr.elasticNetParam], parallelism

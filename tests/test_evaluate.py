@@ -70,3 +70,24 @@ def test_null_group_is_kept(spark):
     df = spark.createDataFrame(rows, "g string, s double, y double")
     got = {r.g: (r.n_rows, r.auc) for r in roc_auc_table(df, "s", "y", by=["g"]).collect()}
     assert got == {None: (2, 1.0), "a": (2, 1.0)}
+
+
+def test_search_keeps_only_the_columns_that_fits_use(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    from fitloom.operators.encode import FeatureSpec
+    from fitloom.operators.evaluate import cross_validate
+
+    seen = []
+
+    class Watched(LogisticRegression):
+        def _fit(self, dataset):
+            seen.append(dataset.columns)
+            return super()._fit(dataset)
+
+    rows = spark.range(80).selectExpr("double(id % 7) AS x", "double(id % 3 = 0) AS label", "int(id % 2) AS fold", "'long text' AS note")
+    rows = FeatureSpec(categorical=[], numeric=["x"]).pipeline().fit(rows).transform(rows)
+    lr = Watched(maxIter=5)
+    grid = [{lr.regParam: r, lr.fitIntercept: True, lr.elasticNetParam: 0.0} for r in (0.1, 0.01)]
+    cross_validate(lr, grid, rows, "fold", 2, "label", [lr.regParam, lr.fitIntercept, lr.elasticNetParam])
+    assert len(seen) == 5 and all(columns == ["features", "label"] for columns in seen[:4])
