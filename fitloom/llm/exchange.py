@@ -51,10 +51,11 @@ def joined(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(v for v in column.to_pylist() if v), dtype)
 
 
-def unpacked(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (unique within the bucket) and owners of a bucket's rows."""
+def unpacked(rows: pa.Table, owner: type = np.int64) -> tuple[np.ndarray, np.ndarray]:
+    """Keys (unique within the bucket) and owners of a bucket's rows; `owner`: the
+    type that owners were packed with."""
     low = joined(rows.column("keys"), np.uint8).reshape(-1, LOW // 8)
     keys = np.zeros((len(low), 8), np.uint8)
     keys[:, : LOW // 8] = low
-    owners = np.repeat(joined(rows.column("owners"), np.int64), joined(rows.column("counts"), np.uint32))
+    owners = np.repeat(joined(rows.column("owners"), owner), joined(rows.column("counts"), np.uint32))
     return keys.view("<u8").ravel(), owners

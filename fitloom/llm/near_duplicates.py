@@ -14,10 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.llm.exchange import PACKED, bits_for, joined, packed, unpacked
+from fitloom.llm.exchange import LOW, PACKED, bits_for, joined, packed, unpacked
 from fitloom.llm.graph import components
 from fitloom.llm.tables import partitions, stored, texts
 from fitloom.llm.tokens import ranges, release_vocabularies
@@ -69,64 +71,106 @@ def set_sizes(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInArrow(sizes, "doc_id long, n_shingles long, class long")
 
 
-def shared_shingles(docs: DataFrame, size: int, shingles: int) -> DataFrame:
-    """Per class: its shingles that other classes have too, in how many classes
-    each occurs, and the least of their hashes, which similar classes are likely
-    to have in common. `shingles`: how many there are in all documents."""
-    bits = bits_for(partitions(docs.sparkSession), shingles)
+def dealt_shingles(docs: DataFrame, size: int, bits: int) -> DataFrame:
+    """Every block's shingles, dealt to buckets. A block sends a class once and
+    names it by its place in the block, in two bytes; a row of its own has the
+    classes and sizes of all its sets."""
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         for block in blocks(batches, "text", 4 << 20):
-            owner, key, sets = shingle_sets(words_of(texts_of(block.column("text")), lower=True), size)
-            first = np.zeros(len(sets), bool)
-            first[np.unique(sets, return_index=True)[1]] = True  # a block sends a class once
-            yield pa.RecordBatch.from_arrays(packed(key[first[owner]], owner[first[owner]], sets, bits), names=PACKED_NAMES)
+            for start in range(0, block.num_rows, PLACES):
+                texts = texts_of(block.slice(start, PLACES).column("text"))
+                owner, key, sets = shingle_sets(words_of(texts, lower=True), size)
+                first = np.zeros(len(sets), bool)
+                first[np.unique(sets, return_index=True)[1]] = True
+                own = first[owner]
+                columns = packed(key[own], owner[own], np.arange(len(sets), dtype=np.uint16), bits)
+                same = pa.array(np.full(len(columns[0]), number), pa.int64())
+                yield pa.RecordBatch.from_arrays([*columns, same, pa.nulls(len(same), pa.binary())], names=DEALT)
+                names = np.append(sets, np.bincount(owner, minlength=len(sets)))
+                row = [number % (1 << bits), None, None, None, number, names.tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, DEALT_TYPES)], names=DEALT)
+                number += 1
+
+    return docs.mapInArrow(deal, f"{PACKED}, block long, classes binary")
+
+
+def shared_shingles(docs: DataFrame, size: int, shingles: int, percent: int = 0) -> DataFrame:
+    """Per class: its shingles that other classes have too, how often each occurs,
+    and the least of their hashes, which similar classes are likely to have in
+    common. Only classes with `percent` hundredths of their shingles shared or
+    more. `shingles`: how many there are in all documents."""
+    bits = bits_for(partitions(docs.sparkSession), shingles)
 
     def count(group: tuple, rows: pa.Table) -> pa.Table:
-        key, owner = unpacked(rows)
-        order = np.lexsort((owner, key))
-        key, owner = key[order], owner[order]
-        other = np.ones(len(key), bool)
-        other[1:] = key[1:] != key[:-1]
-        new = other.copy()
-        new[1:] |= owner[1:] != owner[:-1]
-        key, owner, other = key[new], owner[new], other[new]
-        number = np.diff(np.append(np.flatnonzero(other), len(key)))
-        number = np.repeat(number, number)
-        key, owner, number = (x[number > 1] for x in (key, owner, number))
-        order = np.argsort(owner, kind="stable")
-        key = key[order] | np.uint64((group[0].as_py() & 0xFFFF) << 48)
-        return by_bucket(owner[order], key, number[order].astype(np.uint32))
-
-    def by_bucket(owner: np.ndarray, key: np.ndarray, number: np.ndarray) -> pa.Table:
-        """Rows for the classes' own buckets, of which there are fewer: every
-        bucket of shingles sends to each. `owner` is ascending."""
-        bucket = owner >> (64 - max(3, bits - 3))
-        present, first = np.unique(bucket, return_index=True)
-        ends = np.append(first, len(owner))
-        cut = [[x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])] for x in (owner, key, number)]
-        return pa.table([pa.array(present, pa.int64()), *(pa.array(c, pa.binary()) for c in cut)], names=BY_CLASS)
+        names = rows.filter(pc.is_valid(rows.column("classes"))).select(["block", "classes"])
+        rows = rows.filter(pc.is_valid(rows.column("keys")))
+        key, place = unpacked(rows, np.uint16)
+        order = np.argsort(key)
+        new = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+        times = np.diff(np.append(new, len(key)))
+        number = np.empty(len(key), np.uint32)
+        number[order] = np.repeat(times, times)
+        shared = number > 1
+        ends = np.cumsum(pc.binary_length(rows.column("keys")).to_numpy() // (LOW // 8))
+        ends = np.append(0, np.cumsum(shared))[np.append(0, ends)]
+        key = key[shared] | np.uint64((group[0].as_py() & 0xFFFF) << 48)
+        cut = [pa.array(pieces(x, ends), pa.binary()) for x in (place[shared], key, number[shared])]
+        found = pa.table([rows.column("block"), *cut], names=["block", "places", "keys", "numbers"])
+        return pa.concat_tables([found.filter(pa.array(np.diff(ends) > 0)), names], promote_options="default").select(COUNTED)
 
     def gather(rows: pa.Table) -> pa.Table:
-        owner, key, number = (joined(rows.column(c), t) for c, t in zip(BY_CLASS[1:], (np.int64, np.uint64, np.uint32)))
-        order = np.lexsort((key, owner))
-        owner, key, number = owner[order], key[order], number[order]
-        own, first = np.unique(owner, return_index=True)
-        ends = np.append(first, len(owner))
-        cut = [[x[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])] for x in (key, number)]
-        count = pa.array(np.diff(ends), pa.int64())
-        least = np.minimum.reduceat(mix(key), first).view(np.int64) if len(key) else np.zeros(0, np.int64)
-        return pa.table([pa.array(own), count, pa.array(least), *(pa.array(c, pa.binary()) for c in cut)], names=SHARED)
-
-    counted = docs.mapInArrow(deal, PACKED).groupBy("bucket").applyInArrow(
-        count, "class_bucket long, owners binary, keys binary, numbers binary"
+        """A block's classes that may have enough shared shingles. Those of a class
+        that other blocks have as well all look shared here."""
+        types = (np.uint16, np.uint64, np.uint32, np.int64)
+        place, key, number, names = (joined(rows.column(c), t) for c, t in zip(COUNTED[1:], types))
+        sets, n = names.reshape(2, -1)
+        enough = (100 * np.bincount(place, minlength=len(n)) >= percent * n)[place]
+        place, key, number = place[enough], key[enough], number[enough]
+        order = np.lexsort((key, place))
+        own, first = np.unique(place[order], return_index=True)
+        ends = np.append(first, len(order))
+        cut = [pa.array(pieces(x[order], ends), pa.binary()) for x in (key, number)]
+        return pa.table([pa.array(sets[own]), pa.array(n[own]), *cut], names=["class", "n", "keys", "numbers"])
+
+    def elsewhere(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Only shingles that occur more often than in the blocks with the class."""
+        for batch in batches:
+            key, number = (joined(batch.column(c), t) for c, t in (("keys", np.uint64), ("numbers", np.uint32)))
+            n, times = (batch.column(c).to_numpy() for c in ("n", "blocks"))
+            owner = np.repeat(np.arange(len(n)), pc.binary_length(batch.column("keys")).to_numpy() // 8)
+            shared = number > times[owner]
+            count = np.bincount(owner[shared], minlength=len(n))
+            enough = (count > 0) & (100 * count >= percent * n)
+            shared &= enough[owner]
+            key, number, count = key[shared], number[shared], count[enough]
+            ends = np.append(0, np.cumsum(count))
+            least = np.minimum.reduceat(mix(key), ends[:-1]).view(np.int64) if len(key) else np.zeros(0, np.int64)
+            own = batch.column("class").filter(pa.array(enough))
+            cut = [pa.array(pieces(x, ends), pa.binary()) for x in (key, number)]
+            yield pa.RecordBatch.from_arrays([own, pa.array(count, pa.int64()), pa.array(least), *cut], names=SHARED)
+
+    counted = dealt_shingles(docs, size, bits).groupBy("bucket").applyInArrow(
+        count, "block long, places binary, keys binary, numbers binary, classes binary"
     )
-    return counted.groupBy("class_bucket").applyInArrow(gather, "class long, n_shared long, least long, keys binary, numbers binary")
+    found = counted.groupBy("block").applyInArrow(gather, "class long, n long, keys binary, numbers binary")
+    # All blocks with a class have found the same shingles of it.
+    once = found.groupBy("class", "n").agg(F.count("*").alias("blocks"), F.first("keys").alias("keys"), F.first("numbers").alias("numbers"))
+    return once.mapInArrow(elsewhere, "class long, n_shared long, least long, keys binary, numbers binary")
 
 
+def pieces(values: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    """The values between every two neighbouring `ends`."""
+    return [values[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
+
+
+#: Texts of a block at most, as many as two bytes can number.
+PLACES = 1 << 16
+DEALT = ["bucket", "keys", "owners", "counts", "block", "classes"]
+DEALT_TYPES = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64(), pa.binary()]
+COUNTED = ["block", "places", "keys", "numbers", "classes"]
 SHARED = ["class", "n_shared", "least", "keys", "numbers"]
-PACKED_NAMES = ["bucket", "keys", "owners", "counts"]
-BY_CLASS = ["class_bucket", "owners", "keys", "numbers"]
 
 
 def orders(keys: np.ndarray, numbers: np.ndarray) -> Iterator[np.ndarray]:
@@ -266,10 +310,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE, percent: int = PERCENT
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id")
     )
     shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
-    shared = stored(
-        shared_shingles(docs, size, shingles).join(classes, "class").where(100 * F.col("n_shared") >= percent * F.col("n_shingles")),
-        "shared-shingles",
-    )
+    shared = stored(shared_shingles(docs, size, shingles, percent).join(classes, "class"), "shared-shingles")
     links = stored(verified_links(shared, percent), "similar-sets")
     groups = components(links.select("a", "b"))
     near = links.groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("near"))

@@ -8,7 +8,7 @@ import pytest
 
 from fitloom.llm.exchange import BUCKET_KEYS, bits_for
 from fitloom.llm.graph import components
-from fitloom.llm.near_duplicates import meetings, near_duplicates, set_sizes, shared_shingles, tiled, verified_links
+from fitloom.llm.near_duplicates import dealt_shingles, meetings, near_duplicates, set_sizes, shared_shingles, tiled, verified_links
 from tests.llm.texts import prose
 
 
@@ -80,3 +80,21 @@ def test_components(spark, edges):
             if a != b:
                 want[a] = want[b] = min(want[a], want[b])
     assert found == want
+
+
+def test_shingles_name_their_documents_in_two_bytes(spark):
+    """With many buckets nearly every shingle is sent with its document's name."""
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, prose(rng, 200, 10**6)) for i in range(50)], "doc_id long, text string")
+    sent = dealt_shingles(docs, 5, 12).where("keys is not null").selectExpr("sum(length(keys)) / 6 AS keys", "sum(length(owners)) AS owners").first()
+    assert sent.keys == 50 * 196 and sent.owners <= 2 * sent.keys
+
+
+def test_copies_in_many_blocks_share_nothing_with_others(spark):
+    rng = random.Random(6)
+    text = prose(rng, 100, 10**6)
+    rows = [(i, text) for i in range(64)] + [(i, prose(rng, 100, 10**6)) for i in range(64, 80)] + [(80, text + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(16)
+    assert shared_shingles(docs.where("doc_id < 80"), 5, 10**4).count() == 0
+    assert [r.n_shared for r in shared_shingles(docs, 5, 10**4, 75).collect()] == [96, 96]
+    assert sorted(map(tuple, near_duplicates(docs).collect()), key=repr) == all_pairs(rows)
